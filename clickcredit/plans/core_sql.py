@@ -36,15 +36,17 @@ def percent_sql(part: str, whole: str) -> str:
     return f"CASE WHEN {whole} <> 0 THEN {ratio_sql(part, whole, percent=True)} END"
 
 
-def _ranked_attribution(where_visit: str, where_ranked: str, visit_order: str) -> str:
+def _ranked_attribution(where_visit: str, where_ranked: str, visit_order: str, keep: str = "") -> str:
+    kept = f", s.{keep}" if keep else ""
+    tie = f", s.{keep} ASC NULLS LAST" if keep else ""
     return f"""
     SELECT * EXCLUDE (rn) FROM (
         SELECT s.visitor_id, s.visit_date, s.source AS utm_source, s.medium AS utm_medium,
-               s.campaign AS utm_campaign, l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id,
+               s.campaign AS utm_campaign, l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id{kept},
                row_number() OVER (
                    PARTITION BY s.visitor_id
                    ORDER BY {visit_order}, s.source ASC NULLS LAST, s.medium ASC NULLS LAST,
-                            s.campaign ASC NULLS LAST, l.created_at ASC NULLS LAST, l.lead_id ASC NULLS LAST
+                            s.campaign ASC NULLS LAST{tie}, l.created_at ASC NULLS LAST, l.lead_id ASC NULLS LAST
                ) AS rn
         FROM sessions s
         LEFT JOIN leads l ON s.visitor_id = l.visitor_id AND l.created_at >= s.visit_date
@@ -59,6 +61,17 @@ LAST_PAID_CLICK_CTE = (
     + ")"
 )
 
+
+
+def last_paid_click_cte_keeping(column: str, name: str = "lpc") -> str:
+    """The last-paid-click CTE carrying one more session column, which also breaks remaining ties."""
+    return (
+        f"{name} AS ("
+        + _ranked_attribution(f"s.medium IN {PAID_LIST}", "TRUE", "s.visit_date DESC NULLS FIRST", keep=column)
+        + ")"
+    )
+
+
 # Each visitor's latest visit of any kind, kept when paid.
 LAST_CLICK_IF_PAID_CTE = (
     "lcp AS ("

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
@@ -40,9 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write their tables, exports and progress below it, so that any
     executor can read them and a restarted job finds them again.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        # A single-machine session has no cluster to share with: use a fresh local folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickcredit-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
