@@ -31,6 +31,7 @@ def local_session(app_name: str = "clickcredit", cores: int | str = "*", shuffle
     builder = (
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     return builder.getOrCreate()
