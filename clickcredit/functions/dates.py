@@ -32,5 +32,10 @@ def whole_days_between(start, end) -> Column:
 
 
 def hour_start(ts) -> Column:
-    """The timestamp truncated to its clock hour, staying TIMESTAMP_NTZ."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    """The timestamp truncated to its clock hour, staying TIMESTAMP_NTZ.
+
+    Built from the timestamp's own fields: ``date_trunc`` returns a zoned
+    timestamp, which shifts wall-clock hours inside a daylight-saving gap.
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
