@@ -1,8 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs: after all rows arrive they equal the batch results."""
+"""Reference SQL (DuckDB dialect) for the streaming and day-by-day jobs: after all rows arrive they equal the batch results."""
 
 from clickcredit.plans.core_sql import (
     ATTRIBUTE_LAST_PAID_CLICK_SQL,
     CAMPAIGN_FUNNEL_SQL,
+    CAMPAIGN_MART_SQL,
     DAILY_AD_SPEND_SQL,
     PAID_LIST,
 )
@@ -21,4 +22,6 @@ REFERENCE_SQL = {
     "streaming_daily_ad_spend": DAILY_AD_SPEND_SQL,
     "streaming_session_dedup": STREAMING_SESSION_DEDUP_SQL,
     "streaming_paid_visits_hourly": STREAMING_PAID_VISITS_HOURLY_SQL,
+    "mart_daily_upsert": CAMPAIGN_MART_SQL,
+    "rolling_mart_backfill": CAMPAIGN_MART_SQL,
 }

@@ -41,19 +41,35 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write their tables, exports and progress below it, so that any
-    executor can read them and a restarted job finds them again.
+    executor can read them and a restarted application finds them again. The
+    configured folder is used, not the per-application subfolder Spark makes
+    inside it for ``checkpoint()``, which would change on every restart.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and sc.getCheckpointDir():
+        folder = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         # A single-machine session has no cluster to share with: use a fresh local folder.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickcredit-"))
-        folder = sc.getCheckpointDir()
+        folder = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     return folder.rstrip("/")
 
 
+# Layout version of everything jobs keep between runs (state, checkpoints, tables).
+# Raised whenever that layout changes, so a new version never resumes from old state.
+LAYOUT_VERSION = 1
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """Output folder of one job below the shared folder."""
-    return f"{shared_dir(spark)}/clickcredit/{job}"
+    return f"{shared_dir(spark)}/clickcredit/layout={LAYOUT_VERSION}/{job}"
+
+
+def source_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Stable folder of one restartable job reading one source folder."""
+    import hashlib
+
+    return f"{job_dir(spark, job)}/source={hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"

@@ -70,18 +70,23 @@ def advance_leads(leads_so_far: DataFrame, new_leads: DataFrame) -> DataFrame:
     )
 
 
-def step_tables(state: CarriedState, new_sessions: DataFrame, new_leads: DataFrame, paid=PAID_MEDIUMS, won=WON_STATUS) -> dict:
-    """The tables of the next step: state, then attribution and funnel built from the stored state."""
-    visits = advance_visits(state.read("visits", VISIT_STATE), new_sessions, paid)
-    leads = advance_leads(state.read("leads", LEAD_STATE), new_leads)
-
-    def attributed(written):
-        return attribution.credit_leads(written("visits", VISIT_STATE), written("leads", LEAD_STATE))
-
-    def daily_funnel(written):
-        return funnel.campaign_funnel(written("attribution", ATTRIBUTION), won)
-
-    return {"visits": visits, "leads": leads, "attribution": attributed, "funnel": daily_funnel}
+def attributed_from(written) -> DataFrame:
+    """Attribution built from a step's stored visit and lead state."""
+    return attribution.credit_leads(written("visits", VISIT_STATE), written("leads", LEAD_STATE))
+
+
+def step_tables(
+    state: CarriedState, new_sessions: DataFrame, new_leads: DataFrame, paid=PAID_MEDIUMS, won=WON_STATUS, derived: bool = True
+) -> dict:
+    """The tables of the next step: the state, then (if ``derived``) attribution and funnel built from it."""
+    tables = {
+        "visits": advance_visits(state.read("visits", VISIT_STATE), new_sessions, paid),
+        "leads": advance_leads(state.read("leads", LEAD_STATE), new_leads),
+    }
+    if derived:
+        tables["attribution"] = attributed_from
+        tables["funnel"] = lambda written: funnel.campaign_funnel(written("attribution", ATTRIBUTION), won)
+    return tables
 
 
 class IncrementalAttribution:

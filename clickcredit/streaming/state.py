@@ -24,9 +24,16 @@ class CarriedState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: tuple[int, int] | None = None
 
     def last(self) -> tuple[int, int] | None:
-        """(step, batch) of the last finished step, or None before the first one."""
+        """(step, batch) of the last finished step, or None before the first one.
+
+        Read from the progress markers once, then tracked in memory (the object
+        is the only writer of its folder while it runs).
+        """
+        if self._known is not None:
+            return self._known
         found = []
         for slot in (0, 1):
             try:
@@ -35,7 +42,8 @@ class CarriedState:
                 continue
             if row is not None:
                 found.append((int(row["step"]), int(row["batch"])))
-        return max(found) if found else None
+        self._known = max(found) if found else None
+        return self._known
 
     def last_batch(self) -> int | None:
         last = self.last()
@@ -48,13 +56,15 @@ class CarriedState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/slot={last[0] % 2}/{name}")
 
-    def write(self, batch: int, tables: dict) -> None:
+    def write(self, batch: int, tables: dict, before_commit=None) -> None:
         """Store the tables computed for ``batch`` in the free slot, then mark the step finished.
 
         ``tables`` maps names to DataFrames, or to functions that build a
         DataFrame from tables already written in this step (given a
         ``written(name, schema)`` reader), so later tables start from stored
-        results instead of recomputing their lineage.
+        results instead of recomputing their lineage. ``before_commit`` (given
+        the same reader) runs after the tables are stored and before the step
+        is marked finished, so its effect is redone if the step is redone.
         """
         last = self.last()
         step = 0 if last is None else last[0] + 1
@@ -66,5 +76,8 @@ class CarriedState:
         for name, table in tables.items():
             df = table(written) if callable(table) else table
             write_table(df, f"{slot}/{name}")
+        if before_commit is not None:
+            before_commit(written)
         marker = self.spark.range(1).select(F.lit(step).cast("long").alias("step"), F.lit(batch).cast("long").alias("batch"))
         write_table(marker.coalesce(1), f"{slot}/_progress")
+        self._known = (step, batch)
