@@ -23,10 +23,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app_name: str = "clickcredit", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "clickcredit", cores: int | str = "*", shuffle_partitions: int = 8, conf: dict | None = None
+) -> SparkSession:
     """A local-mode session with the recommended settings (for tests and single-machine runs)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     builder = (
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
