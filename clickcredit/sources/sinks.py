@@ -7,19 +7,25 @@ run again leaves exactly one copy of its output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Timestamps keep all six fractional digits so an export reads back exactly.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
 
 
-def _csv_options(single_line: bool = True) -> dict:
+# Marks a quoted empty field while reading, so that it can be told apart from NULL
+# (an unquoted empty field); three control characters that no exported text equals.
+_EMPTY_MARK = "\u0001\u0002\u0003"
+
+
+def _csv_options() -> dict:
+    # NULL is an unquoted empty field; an empty string is a quoted empty field ("").
     return {
         "header": "true",
         "encoding": "UTF-8",
         "nullValue": "",
-        "emptyValue": '""',
         "quoteAll": "false",
         "escapeQuotes": "true",
         "ignoreLeadingWhiteSpace": "false",
@@ -43,13 +49,22 @@ def write_csv_report(report: DataFrame, path: str, single_file: bool = False) ->
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export written by :func:`write_csv_report` back with its declared types."""
-    return (
+    raw = (
         spark.read.schema(schema)
         .options(**_csv_options())
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return raw.select(
+        [
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_table(df: DataFrame, path: str, partition_by=()) -> str:
