@@ -38,15 +38,24 @@ def _tag_key_equal(left: str, right: str):
 
 
 def sessions_quality_report_of(sessions: DataFrame, paid=PAID_MEDIUMS) -> DataFrame:
-    """Counts of all rows, exact repeats, NULL ids and times, near-miss paid mediums and paid rows."""
-    distinct_rows = sessions.distinct().select(F.count(F.lit(1))).scalar()
-    counts = sessions.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("visitor_id").isNull(), 1)).alias("null_visitor_id"),
-        F.count(F.when(F.col("visit_date").isNull(), 1)).alias("null_visit_date"),
-        F.count(normalized_paid_variant("medium", paid)).alias("medium_variant"),
-        F.count(F.when(is_paid("medium", paid), 1)).alias("paid"),
-    ).withColumn("repeated_rows", F.col("rows") - distinct_rows)
+    """Counts of all rows, exact repeats, NULL ids and times, near-miss paid mediums and paid rows.
+
+    One pass: rows are first grouped by all their columns (exact repeats
+    collapse map-side), and every count is a sum over those groups.
+    """
+    grouped = sessions.groupBy(*sessions.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, F.col("_n")).otherwise(0))
+
+    counts = grouped.agg(
+        F.sum("_n").alias("rows"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
+        rows_where(F.col("visitor_id").isNull()).alias("null_visitor_id"),
+        rows_where(F.col("visit_date").isNull()).alias("null_visit_date"),
+        rows_where(normalized_paid_variant("medium", paid).isNotNull()).alias("medium_variant"),
+        rows_where(is_paid_flag("medium", paid)).alias("paid"),
+    ).fillna(0)
     return _checks(counts, ["rows", "repeated_rows", "null_visitor_id", "null_visit_date", "medium_variant", "paid"])
 
 

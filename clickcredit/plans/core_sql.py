@@ -36,7 +36,7 @@ def percent_sql(part: str, whole: str) -> str:
     return f"CASE WHEN {whole} <> 0 THEN {ratio_sql(part, whole, percent=True)} END"
 
 
-def _ranked_attribution(where_visit: str, where_ranked: str, visit_order: str, keep: str = "") -> str:
+def ranked_attribution(where_visit: str, where_ranked: str, visit_order: str, keep: str = "") -> str:
     kept = f", s.{keep}" if keep else ""
     tie = f", s.{keep} ASC NULLS LAST" if keep else ""
     return f"""
@@ -57,7 +57,7 @@ def _ranked_attribution(where_visit: str, where_ranked: str, visit_order: str, k
 # Each visitor's latest paid visit and the first lead at or after it.
 LAST_PAID_CLICK_CTE = (
     "lpc AS ("
-    + _ranked_attribution(f"s.medium IN {PAID_LIST}", "TRUE", "s.visit_date DESC NULLS FIRST")
+    + ranked_attribution(f"s.medium IN {PAID_LIST}", "TRUE", "s.visit_date DESC NULLS FIRST")
     + ")"
 )
 
@@ -67,7 +67,7 @@ def last_paid_click_cte_keeping(column: str, name: str = "lpc") -> str:
     """The last-paid-click CTE carrying one more session column, which also breaks remaining ties."""
     return (
         f"{name} AS ("
-        + _ranked_attribution(f"s.medium IN {PAID_LIST}", "TRUE", "s.visit_date DESC NULLS FIRST", keep=column)
+        + ranked_attribution(f"s.medium IN {PAID_LIST}", "TRUE", "s.visit_date DESC NULLS FIRST", keep=column)
         + ")"
     )
 
@@ -75,7 +75,7 @@ def last_paid_click_cte_keeping(column: str, name: str = "lpc") -> str:
 # Each visitor's latest visit of any kind, kept when paid.
 LAST_CLICK_IF_PAID_CTE = (
     "lcp AS ("
-    + _ranked_attribution("TRUE", f"utm_medium IN {PAID_LIST}", "s.visit_date DESC NULLS FIRST")
+    + ranked_attribution("TRUE", f"utm_medium IN {PAID_LIST}", "s.visit_date DESC NULLS FIRST")
     + ")"
 )
 

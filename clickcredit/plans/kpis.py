@@ -310,3 +310,8 @@ def visitor_lead_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     leads = scan_leads(spark, data_dir)
     return visitor_lead_multiplicity_of(attribution.last_paid_click(scan_sessions(spark, data_dir), leads), leads)
 
+
+
+def first_paid_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor credited to their earliest timed paid visit and the first lead at or after it."""
+    return attribution.first_paid_click(scan_sessions(spark, data_dir), scan_leads(spark, data_dir))

@@ -6,12 +6,14 @@ from clickcredit.plans.core_sql import (
     LAST_CLICK_IF_PAID_CTE,
     LAST_PAID_CLICK_CTE,
     MART_CTE,
+    PAID_LIST,
     PLATFORM_LIST,
     SPEND_CTE,
     WON_LEAD_LAGS_CTE,
     cost_per_sql,
     last_paid_click_cte_keeping,
     percent_sql,
+    ranked_attribution,
     ratio_sql,
     roi_sql,
     with_ctes,
@@ -169,7 +171,14 @@ WHERE a.visitor_id IS NOT NULL AND a.visit_date IS NOT NULL
 GROUP BY a.visitor_id, a.lead_id
 HAVING count(DISTINCT l.lead_id) >= 2"""
 
+FIRST_PAID_CLICK_ATTRIBUTION_SQL = (
+    "WITH fpc AS ("
+    + ranked_attribution(f"s.medium IN {PAID_LIST} AND s.visit_date IS NOT NULL", "TRUE", "s.visit_date ASC")
+    + ")\nSELECT * FROM fpc"
+)
+
 REFERENCE_SQL = {
+    "first_paid_click_attribution": FIRST_PAID_CLICK_ATTRIBUTION_SQL,
     "campaign_kpis": CAMPAIGN_KPIS_SQL,
     "weekly_source_kpis": WEEKLY_SOURCE_KPIS_SQL,
     "daily_source_funnel": DAILY_SOURCE_FUNNEL_SQL,
