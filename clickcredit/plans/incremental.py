@@ -29,6 +29,7 @@ from clickcredit.functions.dates import calendar_day
 from clickcredit.operators import funnel
 from clickcredit.session import source_dir
 from clickcredit.sources.schemas import CAMPAIGN_MART, MART_COLUMNS
+from clickcredit.sources.sinks import write_table
 from clickcredit.sources.tables import Tables, load_tables
 from clickcredit.streaming.attribution import attributed_from, step_tables
 from clickcredit.streaming.state import CarriedState
@@ -58,9 +59,33 @@ def batch_days(tables: Tables) -> list[datetime.date]:
     return sorted(r["d"] for r in union.collect())
 
 
-def _on_day(df: DataFrame, column: str, day: datetime.date, first: bool) -> DataFrame:
-    on_day = calendar_day(column) == F.lit(day)
-    return df.where(on_day | F.col(column).isNull()) if first else df.where(on_day)
+_TIME_COLUMNS = {"sessions": "visit_date", "leads": "created_at"}
+
+
+def stage_by_day(spark: SparkSession, tables: Tables, first_day: datetime.date, folder: str) -> Tables:
+    """Write each table once, partitioned by the day its rows arrive on, and read it back.
+
+    Rows without a time arrive on ``first_day``. Each daily step then reads
+    only its own partition, so a backfill over many days reads every row once
+    instead of scanning the whole tables every day.
+    """
+
+    def staged(df: DataFrame, column: str, name: str) -> DataFrame:
+        day = F.coalesce(calendar_day(column), F.lit(first_day))
+        write_table(df.withColumn("batch_day", day), f"{folder}/{name}", partition_by=("batch_day",))
+        return read_staged(spark, df, f"{folder}/{name}")
+
+    feeds = {name: staged(df, "campaign_date", name) for name, df in tables.feeds.items()}
+    return Tables(staged(tables.sessions, "visit_date", "sessions"), staged(tables.leads, "created_at", "leads"), feeds)
+
+
+def read_staged(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """A table staged by :func:`stage_by_day`, read with its known schema (so an empty one reads too)."""
+    return spark.read.schema(StructType(raw.schema.fields + [StructField("batch_day", DateType())])).parquet(path)
+
+
+def _on_day(df: DataFrame, day: datetime.date) -> DataFrame:
+    return df.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
 
 
 def _spend_rows(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -68,19 +93,45 @@ def _spend_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, per_feed)
 
 
-def _day_step(state: CarriedState, tables: Tables, day: datetime.date, first: bool) -> dict:
-    sessions = _on_day(tables.sessions, "visit_date", day, first)
-    leads = _on_day(tables.leads, "created_at", day, first)
-    feeds = {name: _on_day(df, "campaign_date", day, first) for name, df in tables.feeds.items()}
-    step = step_tables(state, sessions, leads, derived=False)
+def _day_step(state: CarriedState, staged: Tables, day: datetime.date) -> dict:
+    feeds = {name: _on_day(df, day) for name, df in staged.feeds.items()}
+    step = step_tables(state, _on_day(staged.sessions, day), _on_day(staged.leads, day), derived=False)
     spend = state.read("spend", SPEND_STATE).unionByName(_spend_rows(feeds))
     step["spend"] = spend.groupBy(*[c for c in SPEND_STATE.fieldNames() if c != "total_cost"]).agg(
         F.sum("total_cost").alias("total_cost")
     )
-
     return step
 
 
+def daily_steps(spark: SparkSession, tables: Tables, root: str):
+    """The carried state and, for each day not yet applied, (batch number, that day's step tables).
+
+    The inputs are staged by day before the first step; a restart after any
+    recorded step reuses the staged copy.
+    """
+    state = CarriedState(spark, f"{root.rstrip('/')}/state")
+    days = batch_days(tables)
+    if not days:
+        return state, []
+    if state.last() is None:
+        staged = stage_by_day(spark, tables, days[0], f"{root.rstrip('/')}/arrivals")
+    else:
+        staged = Tables(
+            read_staged(spark, tables.sessions, f"{root}/arrivals/sessions"),
+            read_staged(spark, tables.leads, f"{root}/arrivals/leads"),
+            {name: read_staged(spark, df, f"{root}/arrivals/{name}") for name, df in tables.feeds.items()},
+        )
+
+    def pending():
+        for day in days:
+            batch = (day - datetime.date(1970, 1, 1)).days
+            last = state.last_batch()
+            if last is None or batch > last:
+                yield batch, _day_step(state, staged, day)
+
+    return state, pending()
+
+
 def mart_from(written) -> DataFrame:
     """The campaign mart built from a step's stored visit, lead and spend state."""
     spend = written("spend", SPEND_STATE).drop("feed")
@@ -89,14 +140,9 @@ def mart_from(written) -> DataFrame:
 
 def run_daily(spark: SparkSession, tables: Tables, root: str) -> CarriedState:
     """Apply every day not yet applied, in order, and return the carried state."""
-    state = CarriedState(spark, f"{root.rstrip('/')}/state")
-    days = batch_days(tables)
-    for i, day in enumerate(days):
-        batch = (day - datetime.date(1970, 1, 1)).days
-        last = state.last_batch()
-        if last is not None and batch <= last:
-            continue
-        state.write(batch, _day_step(state, tables, day, first=(i == 0)))
+    state, steps = daily_steps(spark, tables, root)
+    for batch, step in steps:
+        state.write(batch, step)
     return state
 
 
@@ -118,8 +164,7 @@ def mart_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's recomputed campaign rows into the persisted mart; returns the mart after the last day."""
     root = source_dir(spark, "mart_daily_upsert", data_dir)
     mart_path = f"{root}/mart"
-    tables = load_tables(spark, data_dir)
-    state = CarriedState(spark, f"{root}/state")
+    state, steps = daily_steps(spark, load_tables(spark, data_dir), root)
 
     def merge(written):
         # The previous step's mart is in the other slot; neither slot is the table being merged into.
@@ -133,15 +178,9 @@ def mart_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         changes = rows.withColumn(MARKER, F.lit(False)).unionByName(markers.withColumn(MARKER, F.lit(True)))
         changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("visit_date").parquet(mart_path)
 
-    days = batch_days(tables)
-    for i, day in enumerate(days):
-        batch = (day - datetime.date(1970, 1, 1)).days
-        last = state.last_batch()
-        if last is not None and batch <= last:
-            continue
-        step = _day_step(state, tables, day, first=(i == 0))
+    for batch, step in steps:
         step["mart"] = mart_from
         state.write(batch, step, before_commit=merge)
-    if not days:
+    if state.last() is None:
         return spark.createDataFrame([], CAMPAIGN_MART)
     return read_marked_mart(spark, mart_path)
