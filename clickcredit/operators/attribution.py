@@ -11,7 +11,7 @@ The visit is picked per visitor **before** leads are joined. A window
 that Spark runs on both sides of the shuffle, so a crawler cookie holding a
 large share of all visits is cut to one row per input partition before it is
 exchanged. The lead join then sees one row per visitor on the left, and the
-second window reuses the join's ``visitor_id`` partitioning (no new exchange).
+first eligible lead is a ``min`` aggregate, partial before any shuffle.
 
 Ordering rules (fixed, so results never depend on partitioning):
 
@@ -54,26 +54,32 @@ def credit_leads(visits: DataFrame, leads: DataFrame, keep=()) -> DataFrame:
     ``visits`` has one row per visitor with ``visitor_id, visit_date, source,
     medium, campaign`` (plus ``keep``). Returns the attribution columns (plus
     ``keep``); lead columns are NULL when no lead qualifies.
+
+    The eligible leads come from an inner join (which adaptive execution can
+    split when one visitor owns a large share of all leads) and are reduced to
+    the first one per visitor by a ``min`` aggregate that runs partially before
+    the shuffle. The result is joined back to the visits, both sides already
+    partitioned by visitor_id.
     """
-    v = visits.select("visitor_id", "visit_date", *VISIT_TAGS, *keep).alias("v")
-    lead = leads.select(F.col("visitor_id").alias("lead_visitor_id"), *LEAD_COLUMNS).alias("l")
-    joined = v.join(
-        lead,
-        (F.col("v.visitor_id") == F.col("l.lead_visitor_id")) & (F.col("l.created_at") >= F.col("v.visit_date")),
-        "left",
+    v = visits.select("visitor_id", "visit_date", *VISIT_TAGS, *keep)
+    lead = leads.select(F.col("visitor_id").alias("lead_visitor_id"), *LEAD_COLUMNS)
+    eligible = v.select(F.col("visitor_id").alias("v_id"), F.col("visit_date").alias("v_time")).join(
+        lead, (F.col("v_id") == F.col("lead_visitor_id")) & (F.col("created_at") >= F.col("v_time")), "inner"
     )
-    w = Window.partitionBy(F.col("v.visitor_id")).orderBy(
-        F.col("l.created_at").asc_nulls_last(), F.col("l.lead_id").asc_nulls_last()
+    # Ordered by creation time, then lead id with NULL ids last; the rest of the lead rides along.
+    first_key = F.struct(
+        F.col("created_at"), F.col("lead_id").isNull(), F.col("lead_id"), "amount", "closing_reason", "status_id"
     )
-    first = joined.withColumn("_lead_rank", F.row_number().over(w)).where(F.col("_lead_rank") == 1)
-    return first.select(
-        F.col("v.visitor_id").alias("visitor_id"),
-        F.col("v.visit_date").alias("visit_date"),
-        F.col("v.source").alias("utm_source"),
-        F.col("v.medium").alias("utm_medium"),
-        F.col("v.campaign").alias("utm_campaign"),
-        *[F.col(f"l.{c}").alias(c) for c in LEAD_COLUMNS],
-        *[F.col(f"v.{c}").alias(c) for c in keep],
+    first = eligible.groupBy(F.col("v_id").alias("visitor_id")).agg(F.min(first_key).alias("_lead"))
+    joined = v.join(first, "visitor_id", "left")
+    return joined.select(
+        "visitor_id",
+        "visit_date",
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
+        *[F.col(f"_lead.{c}").alias(c) for c in LEAD_COLUMNS],
+        *keep,
     )
 
 

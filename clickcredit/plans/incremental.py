@@ -59,9 +59,6 @@ def batch_days(tables: Tables) -> list[datetime.date]:
     return sorted(r["d"] for r in union.collect())
 
 
-_TIME_COLUMNS = {"sessions": "visit_date", "leads": "created_at"}
-
-
 def stage_by_day(spark: SparkSession, tables: Tables, first_day: datetime.date, folder: str) -> Tables:
     """Write each table once, partitioned by the day its rows arrive on, and read it back.
 
