@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcredit.session import shared_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
 def number_rows(df: DataFrame, order, name: str = "row_no") -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based ``name`` column giving each row's position."""
+    shared_dir(df.sparkSession)  # checkpoint() needs the shared checkpoint folder
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
