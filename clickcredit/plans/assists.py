@@ -9,9 +9,12 @@
   click: how often a channel assists a conversion path even when another
   channel gets the credit. It summarises journeys without materialising them.
 
-Both are range joins on visitor_id followed by aggregates, so a visitor with
-very many visits can be split by adaptive skew handling, and the per-lead
-pick is a map-side ``max``/``min`` rather than a window over all visits.
+The per-lead lookup is an as-of search over visits and leads sorted together
+across the cluster (:mod:`clickcredit.operators.asof`), so a visitor with very
+many visits and leads is neither paired visit by lead nor held in one task.
+The assist counts join every visit to its visitor's single credited click and
+aggregate map-side; adaptive skew handling splits a visitor with very many
+visits.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from clickcredit.config import PAID_MEDIUMS, WON_STATUS
 from clickcredit.functions.predicates import is_paid, is_purchase
 from clickcredit.operators import attribution
+from clickcredit.operators.asof import latest_event_at_or_before
 from clickcredit.sources.tables import scan_leads, scan_sessions
 
 LEAD_CREDIT_COLUMNS = [
@@ -40,13 +44,14 @@ def lead_last_paid_click_of(sessions: DataFrame, leads: DataFrame, paid=PAID_MED
         "lead_id", "visitor_id", "created_at", "amount", "closing_reason", "status_id"
     )
     paid_visits = sessions.where(is_paid("medium", paid) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-    times = paid_visits.select(F.col("visitor_id").alias("p_id"), F.col("visit_date").alias("p_time")).distinct()
-    preceding = (
-        one_per_lead.select("lead_id", "visitor_id", "created_at")
-        .join(times, (F.col("visitor_id") == F.col("p_id")) & (F.col("p_time") <= F.col("created_at")), "inner")
-        .groupBy("lead_id", "visitor_id")
-        .agg(F.max("p_time").alias("visit_date"))
-    )
+    preceding = latest_event_at_or_before(
+        paid_visits.select("visitor_id", "visit_date"),
+        one_per_lead.select("lead_id", "visitor_id", "created_at"),
+        key="visitor_id",
+        event_time="visit_date",
+        probe_time="created_at",
+        name="visit_date",
+    ).where(F.col("visit_date").isNotNull())
     # The tags of the paid visit at that time: smallest source, medium, campaign with NULLs last.
     tag_order = F.struct(
         F.col("source").isNull(), F.col("source"), F.col("medium").isNull(), F.col("medium"),

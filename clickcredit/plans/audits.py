@@ -17,6 +17,7 @@ from clickcredit.config import AD_PLATFORMS, PAID_MEDIUMS, WON_STATUS
 from clickcredit.functions.dates import calendar_day
 from clickcredit.functions.predicates import is_paid, is_paid_flag, is_platform, normalized_paid_variant
 from clickcredit.operators import attribution, funnel
+from clickcredit.operators.asof import latest_event_at_or_before
 from clickcredit.plans import reports
 from clickcredit.sources.tables import load_tables, scan_ad_feeds, scan_leads, scan_sessions
 
@@ -176,9 +177,9 @@ def paid_visits_without_spend_of(funnel_rows: DataFrame, spend: DataFrame) -> Da
 def leads_before_last_paid_click_of(sessions: DataFrame, leads: DataFrame, attributed: DataFrame, paid=PAID_MEDIUMS) -> DataFrame:
     """Leads created before the credited visit but after an earlier paid visit of the same visitor.
 
-    The lookup of the latest earlier paid visit is an inner range join on
-    visitor_id followed by a max per lead, so a visitor with very many visits
-    can be split by adaptive skew handling and is reduced before the shuffle.
+    The latest earlier paid visit is found by an as-of search over visits and
+    leads sorted together across the cluster, so a visitor with very many
+    visits and leads is neither paired visit by lead nor held in one task.
     """
     credited = attributed.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
         "visitor_id", F.col("visit_date").alias("attributed_visit_date")
@@ -189,18 +190,16 @@ def leads_before_last_paid_click_of(sessions: DataFrame, leads: DataFrame, attri
         .join(credited, "visitor_id")
         .where(F.col("created_at") < F.col("attributed_visit_date"))
     )
-    paid_times = (
-        sessions.where(is_paid("medium", paid) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-        .select(F.col("visitor_id").alias("paid_visitor_id"), F.col("visit_date").alias("paid_time"))
-        .distinct()
-    )
-    matched = candidates.join(
+    paid_times = sessions.where(is_paid("medium", paid)).select("visitor_id", "visit_date")
+    return latest_event_at_or_before(
         paid_times,
-        (candidates.visitor_id == paid_times.paid_visitor_id) & (paid_times.paid_time <= candidates.created_at),
-        "inner",
-    )
-    return matched.groupBy("lead_id", "visitor_id", "created_at", "attributed_visit_date").agg(
-        F.max("paid_time").alias("preceding_paid_visit_date")
+        candidates,
+        key="visitor_id",
+        event_time="visit_date",
+        probe_time="created_at",
+        name="preceding_paid_visit_date",
+    ).where(F.col("preceding_paid_visit_date").isNotNull()).select(
+        "lead_id", "visitor_id", "created_at", "attributed_visit_date", "preceding_paid_visit_date"
     )
 
 
