@@ -8,6 +8,9 @@
   visitors who visited through that channel at or before their last paid
   click: how often a channel assists a conversion path even when another
   channel gets the credit. It summarises journeys without materialising them.
+* ``visitor_journey_steps`` lists each credited visitor's journey up to the
+  last paid click as one row per touch (step number, medium, journey length),
+  the form in which a journey of any length stays spread over the cluster.
 
 The per-lead lookup is an as-of search over visits and leads sorted together
 across the cluster (:mod:`clickcredit.operators.asof`), so a visitor with very
@@ -26,6 +29,7 @@ from clickcredit.config import PAID_MEDIUMS, WON_STATUS
 from clickcredit.functions.predicates import is_paid, is_purchase
 from clickcredit.operators import attribution
 from clickcredit.operators.asof import latest_event_at_or_before
+from clickcredit.operators.ordering import number_within_groups
 from clickcredit.sources.tables import scan_leads, scan_sessions
 
 LEAD_CREDIT_COLUMNS = [
@@ -109,6 +113,33 @@ def channel_assist_counts_of(sessions: DataFrame, attributed: DataFrame) -> Data
     )
 
 
+def journey_steps_of(sessions: DataFrame, attributed: DataFrame) -> DataFrame:
+    """One row per touch of each credited visitor up to their last paid click.
+
+    A touch is a timed visit at or before the credited visit's time (repeats
+    kept). Steps count from 1 in visit order: time, then source, medium,
+    campaign ascending with NULLs last. ``touches`` is the journey's length.
+
+    The journey is never gathered into one row: a crawler cookie's history
+    can be a large share of all visits. Steps are numbered by a cluster-wide
+    sort (:func:`number_within_groups`), so one long journey spans many tasks.
+    """
+    credited = attributed.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
+        F.col("visitor_id").alias("c_id"), F.col("visit_date").alias("c_time")
+    )
+    touches = (
+        sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+        .select("visitor_id", "visit_date", "source", "medium", "campaign")
+        .join(credited, (F.col("visitor_id") == F.col("c_id")) & (F.col("visit_date") <= F.col("c_time")), "inner")
+        .select("visitor_id", "visit_date", "source", "medium", "campaign")
+    )
+    order = [F.col("visitor_id").asc(), F.col("visit_date").asc()] + [
+        F.col(c).asc_nulls_last() for c in ("source", "medium", "campaign")
+    ]
+    steps = number_within_groups(touches, "visitor_id", order, name="step", size="touches")
+    return steps.select("visitor_id", "step", "medium", "touches")
+
+
 def lead_last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lead credited to its visitor's latest paid visit at or before the lead."""
     return lead_last_paid_click_of(scan_sessions(spark, data_dir), scan_leads(spark, data_dir))
@@ -123,3 +154,9 @@ def channel_assist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many credited visitors each source and medium touched before their last paid click."""
     sessions, leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)
     return channel_assist_counts_of(sessions, attribution.last_paid_click(sessions, leads))
+
+
+def visitor_journey_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each credited visitor's channels up to their last paid click, one row per touch in order."""
+    sessions, leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)
+    return journey_steps_of(sessions, attribution.last_paid_click(sessions, leads))

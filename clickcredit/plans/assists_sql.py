@@ -40,8 +40,22 @@ FROM (
     GROUP BY s.visitor_id, s.source, s.medium
 ) GROUP BY source, medium"""
 
+VISITOR_JOURNEY_STEPS_SQL = with_ctes(LAST_PAID_CLICK_CTE) + """
+SELECT visitor_id, step, medium, count(*) OVER (PARTITION BY visitor_id) AS touches
+FROM (
+    SELECT s.visitor_id, s.medium,
+           row_number() OVER (
+               PARTITION BY s.visitor_id
+               ORDER BY s.visit_date, s.source ASC NULLS LAST, s.medium ASC NULLS LAST, s.campaign ASC NULLS LAST
+           ) AS step
+    FROM sessions s
+    JOIN lpc a ON a.visitor_id = s.visitor_id AND s.visit_date <= a.visit_date
+    WHERE s.visit_date IS NOT NULL AND a.visit_date IS NOT NULL
+)"""
+
 REFERENCE_SQL = {
     "lead_last_paid_click": LEAD_LAST_PAID_CLICK_SQL,
     "lead_credit_by_source": LEAD_CREDIT_BY_SOURCE_SQL,
     "channel_assist_counts": CHANNEL_ASSIST_COUNTS_SQL,
+    "visitor_journey_steps": VISITOR_JOURNEY_STEPS_SQL,
 }

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from clickcredit.operators import attribution, funnel, lags
-from clickcredit.operators.ordering import number_rows
+from clickcredit.operators.ordering import number_rows, number_within_groups
 from clickcredit.plans import reports
 from clickcredit.sources.tables import load_tables
 
@@ -70,6 +70,32 @@ def test_number_rows_matches_a_single_partition_row_number(spark):
     assert got == expected
 
 
+def test_number_within_groups_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    # A group with most rows (spread over many sorted partitions), small groups, a NULL group, repeated rows.
+    keys = ["hot"] * 8 + ["a", "b", None]
+    rows = [(rng.choice(keys), rng.randrange(50), rng.choice(["x", "y", None])) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "g string, t int, tag string")
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "19")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        from pyspark.sql import functions as F
+
+        order = [F.col("g").asc(), F.col("t").asc(), F.col("tag").asc_nulls_last()]
+        got = number_within_groups(df, "g", order, name="pos", size="n").collect()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    expected = []
+    for key in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2] is None, r[2] or ""))
+        expected += [(*r, i + 1, len(members)) for i, r in enumerate(members)]
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
 def test_attribution_properties(raw):
     lpc = attribution.last_paid_click(raw.sessions, raw.leads)
     lcp = attribution.last_click_if_paid(raw.sessions, raw.leads)
