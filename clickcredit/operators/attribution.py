@@ -62,8 +62,11 @@ def credit_leads(visits: DataFrame, leads: DataFrame, keep=()) -> DataFrame:
     partitioned by visitor_id.
     """
     v = visits.select("visitor_id", "visit_date", *VISIT_TAGS, *keep)
+    # Both uses of the known visitors are the same plan, so Spark computes and shuffles the
+    # visit pick once and reuses it; the NULL-id visitor never matches a lead and is added apart.
+    known = v.where(F.col("visitor_id").isNotNull())
     lead = leads.select(F.col("visitor_id").alias("lead_visitor_id"), *LEAD_COLUMNS)
-    eligible = v.select(F.col("visitor_id").alias("v_id"), F.col("visit_date").alias("v_time")).join(
+    eligible = known.select(F.col("visitor_id").alias("v_id"), F.col("visit_date").alias("v_time")).join(
         lead, (F.col("v_id") == F.col("lead_visitor_id")) & (F.col("created_at") >= F.col("v_time")), "inner"
     )
     # Ordered by creation time, then lead id with NULL ids last; the rest of the lead rides along.
@@ -71,7 +74,9 @@ def credit_leads(visits: DataFrame, leads: DataFrame, keep=()) -> DataFrame:
         F.col("created_at"), F.col("lead_id").isNull(), F.col("lead_id"), "amount", "closing_reason", "status_id"
     )
     first = eligible.groupBy(F.col("v_id").alias("visitor_id")).agg(F.min(first_key).alias("_lead"))
-    joined = v.join(first, "visitor_id", "left")
+    lead_type = first.schema["_lead"].dataType
+    unknown = v.where(F.col("visitor_id").isNull()).withColumn("_lead", F.lit(None).cast(lead_type))
+    joined = known.join(first, "visitor_id", "left").unionByName(unknown)
     return joined.select(
         "visitor_id",
         "visit_date",
