@@ -11,6 +11,11 @@
 * ``visitor_journey_steps`` lists each credited visitor's journey up to the
   last paid click as one row per touch (step number, medium, journey length),
   the form in which a journey of any length stays spread over the cluster.
+* ``last_touches_before_paid_click`` keeps the tail of each journey: the
+  last few channels (source and medium) up to the credited click, as two
+  short arrays per visitor, with the full journey length beside them. A
+  bounded path is what a path report can chart; the full list of a crawler
+  cookie's visits is not.
 
 The per-lead lookup is an as-of search over visits and leads sorted together
 across the cluster (:mod:`clickcredit.operators.asof`), so a visitor with very
@@ -113,8 +118,8 @@ def channel_assist_counts_of(sessions: DataFrame, attributed: DataFrame) -> Data
     )
 
 
-def journey_steps_of(sessions: DataFrame, attributed: DataFrame) -> DataFrame:
-    """One row per touch of each credited visitor up to their last paid click.
+def numbered_journeys(sessions: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Every touch of each credited visitor up to their last paid click, with its step number.
 
     A touch is a timed visit at or before the credited visit's time (repeats
     kept). Steps count from 1 in visit order: time, then source, medium,
@@ -136,8 +141,36 @@ def journey_steps_of(sessions: DataFrame, attributed: DataFrame) -> DataFrame:
     order = [F.col("visitor_id").asc(), F.col("visit_date").asc()] + [
         F.col(c).asc_nulls_last() for c in ("source", "medium", "campaign")
     ]
-    steps = number_within_groups(touches, "visitor_id", order, name="step", size="touches")
-    return steps.select("visitor_id", "step", "medium", "touches")
+    return number_within_groups(touches, "visitor_id", order, name="step", size="touches")
+
+
+def journey_steps_of(sessions: DataFrame, attributed: DataFrame) -> DataFrame:
+    """One row per touch of each credited visitor up to their last paid click (see :func:`numbered_journeys`)."""
+    return numbered_journeys(sessions, attributed).select("visitor_id", "step", "medium", "touches")
+
+
+def last_touches_of(sessions: DataFrame, attributed: DataFrame, k: int = 5) -> DataFrame:
+    """The last ``k`` touches of each credited visitor's journey, oldest first.
+
+    One row per credited visitor with a timed click: ``touches`` (the whole
+    journey's length), and ``last_sources`` / ``last_mediums``, the source and
+    medium of the journey's final ``min(k, touches)`` steps in step order
+    (NULL tags kept as NULL elements). Only those steps are gathered, so each
+    visitor's row holds at most ``k`` elements however long the journey is.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    tail = numbered_journeys(sessions, attributed).where(F.col("step") > F.col("touches") - k)
+    # At most k rows per visitor reach the aggregate; sorting the structs by step restores the order.
+    grouped = tail.groupBy("visitor_id", "touches").agg(
+        F.array_sort(F.collect_list(F.struct("step", "source", "medium"))).alias("_tail")
+    )
+    return grouped.select(
+        "visitor_id",
+        "touches",
+        F.col("_tail.source").alias("last_sources"),
+        F.col("_tail.medium").alias("last_mediums"),
+    )
 
 
 def lead_last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +189,12 @@ def channel_assist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_assist_counts_of(sessions, attribution.last_paid_click(sessions, leads))
 
 
+def last_touches_before_paid_click(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The last k channels of each credited visitor's journey up to their last paid click."""
+    sessions, leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)
+    return last_touches_of(sessions, attribution.last_paid_click(sessions, leads), k)
+
+
 def visitor_journey_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credited visitor's channels up to their last paid click, one row per touch in order."""
     sessions, leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)

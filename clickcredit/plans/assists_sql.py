@@ -53,9 +53,27 @@ FROM (
     WHERE s.visit_date IS NOT NULL AND a.visit_date IS NOT NULL
 )"""
 
+# The last five steps of each journey, numbered as above, listed in step order.
+LAST_TOUCHES_BEFORE_PAID_CLICK_SQL = with_ctes(LAST_PAID_CLICK_CTE) + """
+SELECT visitor_id, touches, list(source ORDER BY step) AS last_sources, list(medium ORDER BY step) AS last_mediums
+FROM (
+    SELECT s.visitor_id, s.source, s.medium,
+           row_number() OVER (
+               PARTITION BY s.visitor_id
+               ORDER BY s.visit_date, s.source ASC NULLS LAST, s.medium ASC NULLS LAST, s.campaign ASC NULLS LAST
+           ) AS step,
+           count(*) OVER (PARTITION BY s.visitor_id) AS touches
+    FROM sessions s
+    JOIN lpc a ON a.visitor_id = s.visitor_id AND s.visit_date <= a.visit_date
+    WHERE s.visit_date IS NOT NULL AND a.visit_date IS NOT NULL
+)
+WHERE step > touches - 5
+GROUP BY visitor_id, touches"""
+
 REFERENCE_SQL = {
     "lead_last_paid_click": LEAD_LAST_PAID_CLICK_SQL,
     "lead_credit_by_source": LEAD_CREDIT_BY_SOURCE_SQL,
     "channel_assist_counts": CHANNEL_ASSIST_COUNTS_SQL,
     "visitor_journey_steps": VISITOR_JOURNEY_STEPS_SQL,
+    "last_touches_before_paid_click": LAST_TOUCHES_BEFORE_PAID_CLICK_SQL,
 }
