@@ -167,7 +167,11 @@ def mart_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         # The previous step's mart is in the other slot; neither slot is the table being merged into.
         old = state.read("mart", CAMPAIGN_MART)
         new = written("mart", CAMPAIGN_MART)
-        changed_days = new.exceptAll(old).unionByName(old.exceptAll(new)).select("visit_date").distinct()
+        # A row held a different number of times by the two versions marks its day as changed:
+        # one aggregate over both versions (new rows count +1, old rows -1) finds them all.
+        signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+        changed_rows = signed.groupBy(*MART_COLUMNS).agg(F.sum("_sign").alias("_diff")).where(F.col("_diff") != 0)
+        changed_days = changed_rows.select("visit_date").distinct()
         rows = new.join(changed_days, new.visit_date.eqNullSafe(changed_days.visit_date), "left_semi")
         markers = changed_days.select(
             *[F.col("visit_date") if c == "visit_date" else F.lit(None).cast(CAMPAIGN_MART[c].dataType).alias(c) for c in MART_COLUMNS]

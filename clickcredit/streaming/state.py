@@ -6,18 +6,31 @@ of the last finished step and writes the other slot, then records the step
 reads what it overwrites, a stop during a step leaves the previous slot
 intact, and a batch already recorded is skipped when it is replayed after a
 restart. Nothing is appended, so nothing can be counted twice.
+
+The tables a step computes from its inputs are stored together, as one
+Parquet table partitioned by table name (each table's columns prefixed with
+its name), so a step costs one write job for all of them instead of one per
+table; tables built from those stored ones are written after them, one each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickcredit.sources.sinks import write_table
 
 
+# Folder of the bundled tables in a slot, its partition column, and the column-name prefix separator.
+_BUNDLE = "_tables"
+_TABLE = "_table"
+_SEP = "__"
+
+
 class CarriedState:
     """Named tables carried from one step to the next, with the last finished step and batch."""
 
@@ -25,6 +38,7 @@ class CarriedState:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: tuple[int, int] | None = None
+        self._bundled: frozenset[str] = frozenset()
 
     def last(self) -> tuple[int, int] | None:
         """(step, batch) of the last finished step, or None before the first one.
@@ -41,20 +55,44 @@ class CarriedState:
             except AnalysisException:
                 continue
             if row is not None:
-                found.append((int(row["step"]), int(row["batch"])))
-        self._known = max(found) if found else None
+                found.append((int(row["step"]), int(row["batch"]), tuple(row["bundled"] or ())))
+        if found:
+            step, batch, bundled = max(found)
+            self._known, self._bundled = (step, batch), frozenset(bundled)
         return self._known
 
     def last_batch(self) -> int | None:
         last = self.last()
         return None if last is None else last[1]
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
         """Table ``name`` as of the last finished step (empty before the first step)."""
         last = self.last()
         if last is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/slot={last[0] % 2}/{name}")
+        return self._reader(f"{self.root}/slot={last[0] % 2}", self._bundled)(name, schema)
+
+    def _reader(self, slot: str, bundled):
+        """A ``(name, schema)`` reader of the tables stored in ``slot``; ``bundled`` names those in the bundle."""
+
+        def read(name: str, schema: StructType | str) -> DataFrame:
+            if name not in bundled:
+                return self.spark.read.schema(schema).parquet(f"{slot}/{name}")
+            fields = self._fields(schema)
+            stored = StructType(
+                [StructField(f"{name}{_SEP}{f.name}", f.dataType, True) for f in fields]
+                + [StructField(_TABLE, StringType(), True)]
+            )
+            # Only the folder of this table is listed and read (partition pruning on the table name).
+            rows = self.spark.read.schema(stored).parquet(f"{slot}/{_BUNDLE}").where(F.col(_TABLE) == F.lit(name))
+            return rows.select([F.col(f"{name}{_SEP}{f.name}").alias(f.name) for f in fields])
+
+        return read
+
+    def _fields(self, schema: StructType | str) -> list[StructField]:
+        if isinstance(schema, str):
+            schema = self.spark.createDataFrame([], schema).schema
+        return list(schema.fields)
 
     def write(self, batch: int, tables: dict, before_commit=None) -> None:
         """Store the tables computed for ``batch`` in the free slot, then mark the step finished.
@@ -69,15 +107,26 @@ class CarriedState:
         last = self.last()
         step = 0 if last is None else last[0] + 1
         slot = f"{self.root}/slot={step % 2}"
+        frames = {name: table for name, table in tables.items() if not callable(table)}
+        written = self._reader(slot, frames)
 
-        def written(name: str, schema: StructType) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(f"{slot}/{name}")
-
+        if frames:
+            # One write for every table computed from the inputs: each keeps its own prefixed columns.
+            tagged = [
+                df.select(*[F.col(c).alias(f"{name}{_SEP}{c}") for c in df.columns], F.lit(name).alias(_TABLE))
+                for name, df in frames.items()
+            ]
+            bundle = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+            write_table(bundle, f"{slot}/{_BUNDLE}", partition_by=(_TABLE,))
         for name, table in tables.items():
-            df = table(written) if callable(table) else table
-            write_table(df, f"{slot}/{name}")
+            if callable(table):
+                write_table(table(written), f"{slot}/{name}")
         if before_commit is not None:
             before_commit(written)
-        marker = self.spark.range(1).select(F.lit(step).cast("long").alias("step"), F.lit(batch).cast("long").alias("batch"))
+        marker = self.spark.range(1).select(
+            F.lit(step).cast("long").alias("step"),
+            F.lit(batch).cast("long").alias("batch"),
+            F.array(*[F.lit(n) for n in frames]).cast("array<string>").alias("bundled"),
+        )
         write_table(marker.coalesce(1), f"{slot}/_progress")
-        self._known = (step, batch)
+        self._known, self._bundled = (step, batch), frozenset(frames)

@@ -95,7 +95,9 @@ def test_carried_state_survives_a_stop_mid_step(spark, scratch):
     state.write(10, {"t": spark.createDataFrame([(1,)], schema)})
     state.write(11, {"t": spark.createDataFrame([(2,)], schema)})
     # A stop after the tables of step 12 were written but before it was recorded:
-    spark.createDataFrame([(3,)], schema).write.mode("overwrite").parquet(f"{scratch}/state/slot=0/t")
+    spark.createDataFrame([(3, "t")], "t__n long, _table string").write.mode("overwrite").partitionBy("_table").parquet(
+        f"{scratch}/state/slot=0/_tables"
+    )
     reopened = CarriedState(spark, f"{scratch}/state")
     assert reopened.last_batch() == 11
     assert [r["n"] for r in reopened.read("t", schema).collect()] == [2]
