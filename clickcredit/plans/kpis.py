@@ -176,10 +176,14 @@ def source_cpu_moving_average_of(mart: DataFrame, platforms=AD_PLATFORMS, days:
         .withColumn("_day", F.unix_date("visit_date"))
     )
     trailing = Window.partitionBy("utm_source").orderBy("_day").rangeBetween(-(days - 1), 0)
+    # A day that is NULL is within no span of days, so its trailing sums cover no rows (NULL),
+    # whereas a range frame would gather all NULL days of the source together.
     return daily.select(
         "visit_date",
         "utm_source",
-        cost_per(F.sum("C").over(trailing), F.sum("V").over(trailing)).alias("cpu_7d"),
+        F.when(
+            F.col("visit_date").isNotNull(), cost_per(F.sum("C").over(trailing), F.sum("V").over(trailing))
+        ).alias("cpu_7d"),
     )
 
 

@@ -107,3 +107,45 @@ def test_attribution_properties(raw):
         assert by_id[r["visitor_id"]] == tuple(r)
     f = funnel.campaign_funnel(lpc).collect()
     assert all(r["purchases_count"] <= r["leads_count"] for r in f)
+
+
+def _trailing_cpu(rows, day, source, days=7):
+    """The contract of the trailing cost per visitor, read literally: sums over the rows of the source
+    whose day lies in the span (NULL days lie in no span); 0 when visitors sum to 0, NULL when cost is NULL."""
+    import decimal
+
+    inside = [r for r in rows if r[2] == source and day is not None and r[0] is not None and 0 <= (day - r[0]).days < days]
+    costs = [r[5] for r in inside if r[5] is not None]
+    cost = sum(costs) if costs else None
+    visitors = sum(r[1] for r in inside) if inside else None
+    if visitors == 0:
+        return decimal.Decimal("0.00")
+    if cost is None or visitors is None:
+        return None
+    return (decimal.Decimal(cost) / decimal.Decimal(visitors)).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+
+
+def test_trailing_cost_per_visitor_matches_its_definition(spark):
+    import datetime as dt
+
+    from clickcredit.plans.kpis import source_cpu_moving_average_of
+    from clickcredit.sources.schemas import CAMPAIGN_MART
+
+    d = dt.date(2024, 4, 1)
+    # visit_date, visitors_count, utm_source, utm_medium, utm_campaign, total_cost, leads, purchases, revenue
+    rows = [
+        (d, 3, "vk", "cpc", "a", 100, 0, 0, None),
+        (d + dt.timedelta(days=2), 0, "vk", "cpc", "b", None, 0, 0, None),  # no visitors, no cost
+        (d + dt.timedelta(days=6), 2, "vk", "cpm", "a", 7, 1, 0, 5),  # the first day is still in its span
+        (d + dt.timedelta(days=7), 1, "vk", "cpc", "a", None, 0, 0, None),  # the first day has left the span
+        (d + dt.timedelta(days=20), 0, "vk", "cpc", "a", None, 0, 0, None),  # a span with no visitors
+        (None, 0, "vk", "cpc", "a", None, 0, 0, None),  # the NULL-visitor row of a paid visit without a time
+        (None, 4, "yandex", "cpc", "z", None, 0, 0, None),
+        (d, 5, "yandex", "cpc", "z", 11, 0, 0, None),
+        (d, 1, "telegram", "tg", "t", 9, 0, 0, None),  # not an ad platform
+    ]
+    mart = spark.createDataFrame(rows, CAMPAIGN_MART)
+    got = {(r.visit_date, r.utm_source): r.cpu_7d for r in source_cpu_moving_average_of(mart).collect()}
+    keys = {(r[0], r[2]) for r in rows if r[2] in ("vk", "yandex")}
+    assert got == {(day, source): _trailing_cpu(rows, day, source) for day, source in keys}
+    assert got[(None, "vk")] is None and got[(d + dt.timedelta(days=20), "vk")] == 0
