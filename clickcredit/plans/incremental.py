@@ -69,7 +69,16 @@ def stage_by_day(spark: SparkSession, tables: Tables, first_day: datetime.date,
 
     def staged(df: DataFrame, column: str, name: str) -> DataFrame:
         day = F.coalesce(calendar_day(column), F.lit(first_day))
-        write_table(df.withColumn("batch_day", day), f"{folder}/{name}", partition_by=("batch_day",))
+        # Range-partitioned by day, then by row position: each task holds a contiguous run of
+        # days and writes a file for each of those only (not one for every day it happens to
+        # read), and a very large day, even one made of identical rows, spans several tasks.
+        rows = (
+            df.withColumn("batch_day", day)
+            .withColumn("_position", F.monotonically_increasing_id())
+            .repartitionByRange("batch_day", "_position")
+            .drop("_position")
+        )
+        write_table(rows, f"{folder}/{name}", partition_by=("batch_day",))
         return read_staged(spark, df, f"{folder}/{name}")
 
     feeds = {name: staged(df, "campaign_date", name) for name, df in tables.feeds.items()}
@@ -177,7 +186,11 @@ def mart_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.col("visit_date") if c == "visit_date" else F.lit(None).cast(CAMPAIGN_MART[c].dataType).alias(c) for c in MART_COLUMNS]
         )
         changes = rows.withColumn(MARKER, F.lit(False)).unionByName(markers.withColumn(MARKER, F.lit(True)))
-        changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("visit_date").parquet(mart_path)
+        # One task per changed day writes that day's file: a mart day is an aggregate (one row
+        # per campaign tag set), so it stays small whatever the size of the raw tables.
+        changes.repartition("visit_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "visit_date"
+        ).parquet(mart_path)
 
     for batch, step in steps:
         step["mart"] = mart_from
