@@ -101,3 +101,24 @@ def test_carried_state_survives_a_stop_mid_step(spark, scratch):
     reopened = CarriedState(spark, f"{scratch}/state")
     assert reopened.last_batch() == 11
     assert [r["n"] for r in reopened.read("t", schema).collect()] == [2]
+
+
+def test_carried_state_keeps_empty_and_derived_tables(spark, scratch):
+    state = CarriedState(spark, f"{scratch}/state")
+    # Two tables stored together, one of them empty, and one table derived from the stored ones.
+    state.write(
+        1,
+        {
+            "full": spark.createDataFrame([(1, "x"), (2, None)], "n long, s string"),
+            "empty": spark.createDataFrame([], "n long, s string"),
+            "derived": lambda written: written("full", "n long, s string").where("n > 1"),
+        },
+    )
+    reopened = CarriedState(spark, f"{scratch}/state")
+    assert reopened.last_batch() == 1
+    assert sorted(tuple(r) for r in reopened.read("full", "n long, s string").collect()) == [(1, "x"), (2, None)]
+    assert reopened.read("empty", "n long, s string").collect() == []
+    assert [tuple(r) for r in reopened.read("derived", "n long, s string").collect()] == [(2, None)]
+    # The next step reads the previous one while writing the other slot.
+    reopened.write(2, {"full": reopened.read("full", "n long, s string").where("n = 2")})
+    assert [tuple(r) for r in CarriedState(spark, f"{scratch}/state").read("full", "n long, s string").collect()] == [(2, None)]
