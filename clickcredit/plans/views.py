@@ -18,7 +18,9 @@ from clickcredit.operators import attribution, funnel
 from clickcredit.sources.tables import load_tables
 
 
-def attribution_views(spark: SparkSession, data_dir: str, paid=PAID_MEDIUMS, won: int = WON_STATUS, feeds=FEEDS) -> dict[str, DataFrame]:
+def attribution_views(
+    spark: SparkSession, data_dir: str, paid=PAID_MEDIUMS, won: int = WON_STATUS, feeds=FEEDS
+) -> dict[str, DataFrame]:
     """The raw tables and shared stages under the names :func:`register_views` gives them.
 
     * ``sessions``, ``leads`` and one view per spend feed: the raw tables, read
