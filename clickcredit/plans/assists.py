@@ -16,6 +16,9 @@
   short arrays per visitor, with the full journey length beside them. A
   bounded path is what a path report can chart; the full list of a crawler
   cookie's visits is not.
+* ``channel_transitions`` counts how often one channel (source and medium)
+  is followed by another in those journeys, and by how many visitors: the
+  transition table behind path and Markov-style attribution analyses.
 
 The per-lead lookup is an as-of search over visits and leads sorted together
 across the cluster (:mod:`clickcredit.operators.asof`), so a visitor with very
@@ -189,6 +192,35 @@ def channel_assist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_assist_counts_of(sessions, attribution.last_paid_click(sessions, leads))
 
 
+def channel_transitions_of(sessions: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Per ordered pair of channels (from, to): how often a journey step through ``from`` is
+    followed directly by a step through ``to``, and how many credited visitors made that move.
+
+    Consecutive steps of each journey (see :func:`numbered_journeys`) are paired by an
+    equi-join on (visitor, step): a long journey is spread over the cluster by step
+    instead of being walked in one task. NULL tags are values.
+    """
+    steps = numbered_journeys(sessions, attributed).select("visitor_id", "step", "source", "medium")
+    following = steps.select(
+        F.col("visitor_id").alias("_next_id"),
+        (F.col("step") - 1).alias("_next_of"),
+        F.col("source").alias("to_source"),
+        F.col("medium").alias("to_medium"),
+    )
+    pairs = steps.join(
+        following, (F.col("visitor_id") == F.col("_next_id")) & (F.col("step") == F.col("_next_of")), "inner"
+    )
+    return pairs.groupBy(
+        F.col("source").alias("from_source"), F.col("medium").alias("from_medium"), "to_source", "to_medium"
+    ).agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("visitor_id").alias("visitors"))
+
+
+def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each channel follows another in credited visitors' journeys up to the last paid click."""
+    sessions, leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)
+    return channel_transitions_of(sessions, attribution.last_paid_click(sessions, leads))
+
+
 def last_touches_before_paid_click(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The last k channels of each credited visitor's journey up to their last paid click."""
     sessions, leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)

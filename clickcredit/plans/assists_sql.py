@@ -70,10 +70,32 @@ FROM (
 WHERE step > touches - 5
 GROUP BY visitor_id, touches"""
 
+# Consecutive steps of each journey, numbered as above, counted per pair of channels.
+CHANNEL_TRANSITIONS_SQL = with_ctes(LAST_PAID_CLICK_CTE) + """
+SELECT from_source, from_medium, to_source, to_medium, count(*) AS transitions, count(DISTINCT visitor_id) AS visitors
+FROM (
+    SELECT visitor_id, source AS from_source, medium AS from_medium,
+           lead(source) OVER w AS to_source, lead(medium) OVER w AS to_medium, lead(step) OVER w AS next_step
+    FROM (
+        SELECT s.visitor_id, s.source, s.medium,
+               row_number() OVER (
+                   PARTITION BY s.visitor_id
+                   ORDER BY s.visit_date, s.source ASC NULLS LAST, s.medium ASC NULLS LAST, s.campaign ASC NULLS LAST
+               ) AS step
+        FROM sessions s
+        JOIN lpc a ON a.visitor_id = s.visitor_id AND s.visit_date <= a.visit_date
+        WHERE s.visit_date IS NOT NULL AND a.visit_date IS NOT NULL
+    )
+    WINDOW w AS (PARTITION BY visitor_id ORDER BY step)
+)
+WHERE next_step IS NOT NULL
+GROUP BY from_source, from_medium, to_source, to_medium"""
+
 REFERENCE_SQL = {
     "lead_last_paid_click": LEAD_LAST_PAID_CLICK_SQL,
     "lead_credit_by_source": LEAD_CREDIT_BY_SOURCE_SQL,
     "channel_assist_counts": CHANNEL_ASSIST_COUNTS_SQL,
     "visitor_journey_steps": VISITOR_JOURNEY_STEPS_SQL,
     "last_touches_before_paid_click": LAST_TOUCHES_BEFORE_PAID_CLICK_SQL,
+    "channel_transitions": CHANNEL_TRANSITIONS_SQL,
 }

@@ -1,4 +1,5 @@
-"""Journey tails equal a brute-force reading of the visits, also when one visitor spans many sorted partitions."""
+"""Journey tails and channel transitions equal a brute-force reading of the visits,
+also when one visitor spans many sorted partitions."""
 
 from __future__ import annotations
 
@@ -120,3 +121,50 @@ def test_tail_is_the_end_of_the_steps(spark, sf001):
     for r in steps.where("step > touches - 5").collect():
         last_steps.setdefault(r.visitor_id, []).append((r.step, r.medium))
     assert tail_mediums == {v: [m for _, m in sorted(s)] for v, s in last_steps.items()}
+
+
+def brute_force_transitions(rows):
+    """(from_source, from_medium, to_source, to_medium) -> (transitions, visitors) over full journeys."""
+    counts, visitors = {}, {}
+    by_visitor = {}
+    for row in rows:
+        if row[0] is not None:
+            by_visitor.setdefault(row[0], []).append(row)
+    for visitor, visits in by_visitor.items():
+        paid = [v for v in visits if v[3] in PAID_MEDIUMS]
+        if not paid or any(v[1] is None for v in paid):
+            continue
+        credited_at = max(v[1] for v in paid)
+        journey = sorted((v for v in visits if v[1] is not None and v[1] <= credited_at), key=_key)
+        for a, b in zip(journey, journey[1:]):
+            key = (a[2], a[3], b[2], b[3])
+            counts[key] = counts.get(key, 0) + 1
+            visitors.setdefault(key, set()).add(visitor)
+    return {k: (n, len(visitors[k])) for k, n in counts.items()}
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_transitions_match_brute_force(spark, hot):
+    from clickcredit.plans.assists import channel_transitions_of
+
+    rows = ODD_ROWS
+    if hot:
+        rng = random.Random(11)
+        rows = ODD_ROWS + [
+            ("hot", at(rng.randrange(400) / 4), rng.choice(["vk", "yandex", None]), rng.choice(["cpc", "organic", None]), None)
+            for _ in range(1500)
+        ]
+    sessions = spark.createDataFrame(
+        [(v, t, "https://school.test/", s, m, c, None) for v, t, s, m, c in rows], sessions_df(spark).schema
+    )
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    # Many small sorted partitions, so the hot visitor's journey spans several of them.
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result = channel_transitions_of(sessions, last_paid_click(sessions, leads_df(spark, [])))
+        got = {(r.from_source, r.from_medium, r.to_source, r.to_medium): (r.transitions, r.visitors) for r in result.collect()}
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert got == brute_force_transitions(rows)
