@@ -45,6 +45,7 @@ PARTS = 64
 PART_SHINGLES = 6
 SMALL = 32  # sets up to this size get more parts than shingles may differ
 BLOCK = 512
+FEW = 16  # buckets up to this size pair all members that are still apart
 
 
 def _part_keys(hashes: np.ndarray, band: int) -> list[np.ndarray]:
@@ -143,18 +144,30 @@ def _distance(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _close_in_blocks(_, left, right):
-    """Pairs of two blocks of a bucket that are in different components and may link."""
-    found = []
-    if len(left) and len(right):
-        size = min(left["bits"].str.len().min(), right["bits"].str.len().min()) // 8
-        x, y = (np.stack([_fold(np.frombuffer(b, np.uint64)[None], size)[0] for b in side["bits"]]) for side in (left, right))
-        n, m = left["n"].to_numpy(), right["n"].to_numpy()
-        for i in range(len(left)):
-            near = np.bitwise_count(x[i] ^ y).sum(axis=1, dtype=np.int64) <= _differ_most(n[i], m)
-            near &= right["root"].to_numpy() != left["root"].iat[i]
-            found += [sorted((left["node"].iat[i], node)) for node in right["node"].to_numpy()[near]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+def _in_blocks(every: bool):
+    """A function for two blocks of a bucket that finds pairs in different components that may link.
+
+    With ``every`` it returns all of them, else for each member and each other
+    component the likeliest one only.
+    """
+
+    def close(_, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(left) and len(right):
+            size = min(left["bits"].str.len().min(), right["bits"].str.len().min()) // 8
+            x, y = (np.stack([_fold(np.frombuffer(b, np.uint64)[None], size)[0] for b in side["bits"]]) for side in (left, right))
+            n, m, roots = left["n"].to_numpy(), right["n"].to_numpy(), right["root"].to_numpy()
+            nodes = right["node"].to_numpy()
+            for i, (node, root) in enumerate(zip(left["node"], left["root"], strict=True)):
+                spare = _differ_most(n[i], m) - np.bitwise_count(x[i] ^ y).sum(axis=1, dtype=np.int64)
+                near = np.flatnonzero((spare >= 0) & (roots != root))
+                if not every and len(near):
+                    near = near[np.argsort(-spare[near], kind="stable")]
+                    near = near[np.unique(roots[near], return_index=True)[1]]
+                found += [sorted((node, other)) for other in nodes[near]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return close
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -165,6 +178,23 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= PERCENT * union).select("a", "b")
 
 
+def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Of candidate pairs ``a, b``, those whose bit sketches allow a link."""
+    both = pairs.join(nodes.toDF("a", "a_n", "a_bits"), "a").join(nodes.toDF("b", "b_n", "b_bits"), "b")
+    return both.mapInArrow(_close_pairs, "a long, b long")
+
+
+def _apart_in_blocks(placed: DataFrame, every: bool) -> DataFrame:
+    """The same for all members of large buckets, of which two blocks at a time meet."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    placed = placed.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = saved(placed.select("key", "node", "n", "bits", "root", "blocks", "block"), "near_copies")
+    left = placed.withColumn("other", F.explode(F.expr("sequence(block, blocks - 1)")))
+    right = placed.withColumn("other", F.col("block")).withColumn("block", F.explode(F.expr("sequence(0, other)")))
+    met = left.groupBy("key", "block", "other").cogroup(right.groupBy("key", "block", "other"))
+    return met.applyInPandas(_in_blocks(every), "a long, b long").distinct()
+
+
 def near_copies(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``documents`` (``doc_id``, ``text``).
 
@@ -191,29 +221,31 @@ def near_copies(documents: DataFrame) -> DataFrame:
     nodes = saved(nodes.join(touched, "node", "left_semi"), "near_copies")
 
     pairs = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    pairs = pairs.join(nodes.toDF("a", "a_n", "a_bits"), "a").join(nodes.toDF("b", "b_n", "b_bits"), "b")
-    pairs = saved(pairs.mapInArrow(_close_pairs, "a long, b long"), "near_copies")
+    pairs = saved(_close(pairs, nodes), "near_copies")
     links = saved(_verified(pairs, _sets(documents, one, pairs)), "near_copies")
     roots = components(links, "a", "b")
 
-    # Buckets whose members are still in several components.
-    placed = members.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("size"))
-    apart = apart.where("x < y and size > 2").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    placed = placed.join(apart, "key").join(nodes, "node")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = saved(placed.select("key", "node", "n", "bits", "root", "blocks", block.alias("block")), "near_copies")
-    left = placed.withColumn("other", F.explode(F.expr("sequence(block, blocks - 1)")))
-    right = placed.withColumn("other", F.col("block")).withColumn("block", F.explode(F.expr("sequence(0, other)")))
-    more = (
-        left.groupBy("key", "block", "other")
-        .cogroup(right.groupBy("key", "block", "other"))
-        .applyInPandas(_close_in_blocks, "a long, b long")
-        .distinct()
-    )
-    more = saved(more.join(pairs, ["a", "b"], "left_anti"), "near_copies")
-    links = links.union(_verified(more, _sets(documents, one, more)))
-    roots = components(links, "a", "b")
+    # Buckets whose members are still in several components: small ones pair their members, large ones go by blocks,
+    # first with the likeliest partner of each member, then with all that are still apart.
+    seen = pairs
+    for step in ("small", "likely", "all"):
+        placed = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+        apart = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("size"))
+        few = F.col("size") <= FEW
+        apart = apart.where("x < y and size > 2").where(few if step == "small" else ~few)
+        placed = placed.join(apart.select("key", "size"), "key")
+        if step == "small":
+            other = placed.select("key", F.col("node").alias("b"), F.col("root").alias("b_root"))
+            more = placed.withColumnRenamed("node", "a").join(other, "key").where("a < b and root <> b_root")
+            more = _close(more.select("a", "b").distinct().join(seen, ["a", "b"], "left_anti"), nodes)
+        else:
+            more = _apart_in_blocks(placed.join(nodes, "node"), step == "all").join(seen, ["a", "b"], "left_anti")
+        more = saved(more, "near_copies")
+        if more.isEmpty():
+            continue
+        seen = seen.union(more)
+        links = saved(links.union(_verified(more, _sets(documents, one, more))), "near_copies")
+        roots = components(links, "a", "b")
 
     named = ids.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
