@@ -9,6 +9,7 @@ would have predicted the training text, and mixes their predictions accordingly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +30,11 @@ def _mask(depth: int) -> np.uint64:
     return np.uint64((1 << (8 * (depth + 1))) - 1)
 
 
-def _steps(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _steps(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The eight decisions of each gram's last byte: the node (context and leading bits) and the answer."""
     context, byte = grams & ~np.uint64(0xFF), grams & np.uint64(0xFF)
-    return [
-        (context | np.uint64(1 << j) | byte >> np.uint64(8 - j), (byte >> np.uint64(7 - j) & np.uint64(1)).astype(bool))
-        for j in range(8)
-    ]
+    for j in range(8):
+        yield context | np.uint64(1 << j) | byte >> np.uint64(8 - j), (byte >> np.uint64(7 - j) & np.uint64(1)).astype(bool)
 
 
 @dataclass(frozen=True)
@@ -89,12 +88,15 @@ def build(grams: np.ndarray, counts: np.ndarray, depth: int) -> ContextTree:
     for d in range(depth + 1):
         short, where = np.unique(grams & _mask(d), return_inverse=True)
         weight = np.bincount(where, counts, len(short)) if len(short) else np.zeros(0)
-        steps = _steps(short)
-        keys, where = np.unique(np.concatenate([k for k, _ in steps]), return_inverse=True)
-        yes, weight = np.concatenate([y for _, y in steps]), np.tile(weight, 8)
-        nodes.append(keys)
-        ones.append(np.bincount(where, weight * yes, len(keys)))
-        zeros.append(np.bincount(where, weight * ~yes, len(keys)))
+        found = []
+        for step, yes in _steps(short):  # no two steps share a node
+            keys, where = np.unique(step, return_inverse=True)
+            found.append((keys, np.bincount(where, weight * ~yes, len(keys)), np.bincount(where, weight * yes, len(keys))))
+        keys, no, yes = (np.concatenate(part) for part in zip(*found, strict=True))
+        order = np.argsort(keys)
+        nodes.append(keys[order])
+        zeros.append(no[order])
+        ones.append(yes[order])
 
     # From the longest contexts up: how likely each node makes the answers it has seen.
     stop: list[np.ndarray] = [np.ones(len(nodes[depth]))] * (depth + 1)

@@ -21,6 +21,7 @@ from clickcredit.sources.tables import table_path
 DEPTH = 5  # bytes of context at most
 FOLDS, HELD_OUT_FOLD = 7, 2
 RUNS_MOST = 700_000  # byte runs of a model, which is sent to the executors; a larger one gets shorter contexts
+PIECE = 1 << 20  # bytes of text that a task works on at a time
 WORDS_MOST = 5_000_000  # a larger vocabulary is joined instead of sent
 
 
@@ -51,7 +52,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of byte runs (kind 0) and of words (kind 1), the end of a text being word 0."""
     found: dict[int, list] = {0: [], 1: []}
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", PIECE):
         texts = Texts(batch["text"], lower=True)
         starts, ends, _ = texts.words()
         words = np.concatenate((texts.hashes(starts, ends), np.zeros(len(texts), np.uint64)))
@@ -69,9 +70,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _arrays(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = rows.toArrow()
+def _arrays(rows: DataFrame, small: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and their counts; ``small`` keeps seven digits of a count."""
+    table = rows.select("key", F.col("n").cast("float" if small else "long").alias("n")).toArrow()
     keys, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    del table  # a large vocabulary should not be held twice
     order = np.argsort(keys)
     return keys[order], counts[order]
 
@@ -106,11 +109,11 @@ def likelihoods(documents: DataFrame) -> DataFrame:
     tree = spark.sparkContext.broadcast(context_tree(counts.where("kind = 0").select("key", "n")))
     words = counts.where("kind = 1").select("key", "n")
     size, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    known = spark.sparkContext.broadcast(_arrays(words) if size <= WORDS_MOST else None)
+    known = spark.sparkContext.broadcast(_arrays(words, small=True) if size <= WORDS_MOST else None)
     below = float(np.log10(total + size + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             texts = Texts(batch["text"], lower=True)
             runs, first = _byte_runs(texts, tree.value.depth)
             logs = np.concatenate(([0.0], np.cumsum(tree.value.log10(runs))))
@@ -118,7 +121,7 @@ def likelihoods(documents: DataFrame) -> DataFrame:
             columns = [batch["doc_id"], pa.array(np.diff(bounds)), pa.array(np.diff(logs[first]))]
             if known.value is not None:
                 seen = _lookup(*known.value, keys)
-                sums = np.concatenate(([0.0], np.cumsum(np.log10(seen + 1.0))))
+                sums = np.concatenate(([0.0], np.cumsum(np.log10(seen.astype(float) + 1))))
                 hits = np.concatenate(([0], np.cumsum(seen > 0)))
                 columns += [pa.array(np.diff(hits[bounds])), pa.array(np.diff(sums[bounds]))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "score", "n_known", "logs"])
