@@ -55,28 +55,23 @@ def credit_leads(visits: DataFrame, leads: DataFrame, keep=()) -> DataFrame:
     medium, campaign`` (plus ``keep``). Returns the attribution columns (plus
     ``keep``); lead columns are NULL when no lead qualifies.
 
-    The eligible leads come from an inner join (which adaptive execution can
-    split when one visitor owns a large share of all leads) and are reduced to
-    the first one per visitor by a ``min`` aggregate that runs partially before
-    the shuffle. The result is joined back to the visits, both sides already
-    partitioned by visitor_id.
+    One left join from the visits to the leads finds the eligible ones, and a
+    ``min`` per visit keeps the first. Visits are unique per visitor, so
+    grouping by the visit's columns groups by visitor; the minimum combines
+    before any shuffle, and a visit without a match, the one with a NULL id
+    included, stays as it is.
     """
     v = visits.select("visitor_id", "visit_date", *VISIT_TAGS, *keep)
-    # Both uses of the known visitors are the same plan, so Spark computes and shuffles the
-    # visit pick once and reuses it; the NULL-id visitor never matches a lead and is added apart.
-    known = v.where(F.col("visitor_id").isNotNull())
     lead = leads.select(F.col("visitor_id").alias("lead_visitor_id"), *LEAD_COLUMNS)
-    eligible = known.select(F.col("visitor_id").alias("v_id"), F.col("visit_date").alias("v_time")).join(
-        lead, (F.col("v_id") == F.col("lead_visitor_id")) & (F.col("created_at") >= F.col("v_time")), "inner"
+    eligible = v.join(
+        lead, (F.col("visitor_id") == F.col("lead_visitor_id")) & (F.col("created_at") >= F.col("visit_date")), "left"
     )
     # Ordered by creation time, then lead id with NULL ids last; the rest of the lead rides along.
     first_key = F.struct(
         F.col("created_at"), F.col("lead_id").isNull(), F.col("lead_id"), "amount", "closing_reason", "status_id"
     )
-    first = eligible.groupBy(F.col("v_id").alias("visitor_id")).agg(F.min(first_key).alias("_lead"))
-    lead_type = first.schema["_lead"].dataType
-    unknown = v.where(F.col("visitor_id").isNull()).withColumn("_lead", F.lit(None).cast(lead_type))
-    joined = known.join(first, "visitor_id", "left").unionByName(unknown)
+    matched = F.when(F.col("lead_visitor_id").isNotNull(), first_key)
+    joined = eligible.groupBy(*v.columns).agg(F.min(matched).alias("_lead"))
     return joined.select(
         "visitor_id",
         "visit_date",

@@ -23,9 +23,8 @@
 The per-lead lookup is an as-of search over visits and leads sorted together
 across the cluster (:mod:`clickcredit.operators.asof`), so a visitor with very
 many visits and leads is neither paired visit by lead nor held in one task.
-The assist counts join every visit to its visitor's single credited click and
-aggregate map-side; adaptive skew handling splits a visitor with very many
-visits.
+The assist counts first reduce each visitor's visits to the earliest one per
+channel, then join them to the visitor's single credited click.
 """
 
 from __future__ import annotations
@@ -104,9 +103,12 @@ def channel_assist_counts_of(sessions: DataFrame, attributed: DataFrame) -> Data
         F.col("utm_source").alias("c_source"),
         F.col("utm_medium").alias("c_medium"),
     )
+    # A channel was used at or before the click if its earliest use was, so each visitor needs one row per
+    # channel; this map-side minimum shrinks a crawler's visits before the join.
     touches = (
         sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-        .select("visitor_id", "visit_date", "source", "medium")
+        .groupBy("visitor_id", "source", "medium")
+        .agg(F.min("visit_date").alias("visit_date"))
         .join(credited, (F.col("visitor_id") == F.col("c_id")) & (F.col("visit_date") <= F.col("c_time")), "inner")
         .groupBy("visitor_id", "source", "medium")
         .agg(

@@ -10,10 +10,13 @@ last day the mart equals the batch mart over the whole tables.
 by visit_date: only the days whose rows changed are rewritten (Spark's
 dynamic partition overwrite), and each rewritten day also gets one marker row,
 so a day whose rows all vanished is rewritten to hold only its marker. Readers
-drop marker rows. The changed days are found by comparing the step's mart
-with the previous step's, both kept in the carried state, so the merge never
-reads the partitions it overwrites; and the merge runs before the step is
-recorded, so a step stopped half-way is redone in full.
+drop marker rows. Days can change only where the day's visitors were or are now
+credited, or where spend arrived. The merge runs before the step is recorded, so
+a step stopped half-way is redone in full.
+
+Progress belongs to one version of the input files. When a file is added or
+replaced, later days and late rows for finished ones included, the next run
+starts over on the new version, so its result is that of all rows.
 """
 
 from __future__ import annotations
@@ -23,15 +26,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
+from clickcredit.config import FEEDS
 from clickcredit.functions.dates import calendar_day
 from clickcredit.operators import funnel
 from clickcredit.session import source_dir
 from clickcredit.sources.schemas import CAMPAIGN_MART, MART_COLUMNS
 from clickcredit.sources.sinks import write_table
-from clickcredit.sources.tables import Tables, load_tables
-from clickcredit.streaming.attribution import attributed_from, step_tables
+from clickcredit.sources.tables import Tables, load_tables, table_path
+from clickcredit.streaming.attribution import VISIT_STATE, attributed_from, step_tables
 from clickcredit.streaming.state import CarriedState
 
 SPEND_STATE = StructType(
@@ -47,6 +51,16 @@ SPEND_STATE = StructType(
 MARKER = "_day_marker"
 
 
+def input_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder of a job's progress on the present version of the raw tables' files."""
+    names = ["sessions", "leads", *FEEDS]
+    files = [spark.read.format("binaryFile").load(table_path(data_dir, name)) for name in names]
+    # Only names, times and sizes are listed; no file is read.
+    listed = reduce(DataFrame.unionByName, [f.select("path", "modificationTime", "length") for f in files])
+    version = listed.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    return f"{source_dir(spark, job, data_dir)}/input={version}"
+
+
 def batch_days(tables: Tables) -> list[datetime.date]:
     """The calendar days on which any visit, lead or spend row falls, ascending.
 
@@ -109,8 +123,15 @@ def _day_step(state: CarriedState, staged: Tables, day: datetime.date) -> dict:
     return step
 
 
+def _arrived(staged: Tables, day: datetime.date) -> tuple[DataFrame, DataFrame]:
+    """The visitors with a visit or lead that arrived on ``day``, and the days of the spend that did."""
+    visitors = _on_day(staged.sessions, day).select("visitor_id").unionByName(_on_day(staged.leads, day).select("visitor_id"))
+    spend = [_on_day(df, day).select(calendar_day("campaign_date").alias("visit_date")) for df in staged.feeds.values()]
+    return visitors.distinct(), reduce(DataFrame.unionByName, spend)
+
+
 def daily_steps(spark: SparkSession, tables: Tables, root: str):
-    """The carried state and, for each day not yet applied, (batch number, that day's step tables).
+    """The carried state and, for each day not yet applied, (batch number, step tables, what arrived).
 
     The inputs are staged by day before the first step; a restart after any
     recorded step reuses the staged copy.
@@ -133,7 +154,7 @@ def daily_steps(spark: SparkSession, tables: Tables, root: str):
             batch = (day - datetime.date(1970, 1, 1)).days
             last = state.last_batch()
             if last is None or batch > last:
-                yield batch, _day_step(state, staged, day)
+                yield batch, _day_step(state, staged, day), _arrived(staged, day)
 
     return state, pending()
 
@@ -147,14 +168,14 @@ def mart_from(written) -> DataFrame:
 def run_daily(spark: SparkSession, tables: Tables, root: str) -> CarriedState:
     """Apply every day not yet applied, in order, and return the carried state."""
     state, steps = daily_steps(spark, tables, root)
-    for batch, step in steps:
+    for batch, step, _ in steps:
         state.write(batch, step)
     return state
 
 
 def rolling_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the campaign mart day by day, carrying attribution state; resumes after a stop."""
-    state = run_daily(spark, load_tables(spark, data_dir), source_dir(spark, "rolling_mart_backfill", data_dir))
+    state = run_daily(spark, load_tables(spark, data_dir), input_dir(spark, "rolling_mart_backfill", data_dir))
     last = state.last()
     if last is None:
         return spark.createDataFrame([], CAMPAIGN_MART)
@@ -163,24 +184,21 @@ def rolling_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_marked_mart(spark: SparkSession, path: str) -> DataFrame:
     """The mart rows of a table maintained by :func:`mart_daily_upsert`, marker rows dropped."""
-    return spark.read.parquet(path).where(~F.col(MARKER)).select(*MART_COLUMNS)
+    schema = StructType([*CAMPAIGN_MART.fields, StructField(MARKER, BooleanType())])
+    return spark.read.schema(schema).parquet(path).where(~F.col(MARKER)).select(*MART_COLUMNS)
 
 
 def mart_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's recomputed campaign rows into the persisted mart; returns the mart after the last day."""
-    root = source_dir(spark, "mart_daily_upsert", data_dir)
+    root = input_dir(spark, "mart_daily_upsert", data_dir)
     mart_path = f"{root}/mart"
     state, steps = daily_steps(spark, load_tables(spark, data_dir), root)
 
-    def merge(written):
-        # The previous step's mart is in the other slot; neither slot is the table being merged into.
-        old = state.read("mart", CAMPAIGN_MART)
-        new = written("mart", CAMPAIGN_MART)
-        # A row held a different number of times by the two versions marks its day as changed:
-        # one aggregate over both versions (new rows count +1, old rows -1) finds them all.
-        signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
-        changed_rows = signed.groupBy(*MART_COLUMNS).agg(F.sum("_sign").alias("_diff")).where(F.col("_diff") != 0)
-        changed_days = changed_rows.select("visit_date").distinct()
+    def merge(written, visitors: DataFrame, spend_days: DataFrame) -> None:
+        credited = state.read("visits", VISIT_STATE).unionByName(written("visits", VISIT_STATE))
+        touched = credited.join(visitors, credited.visitor_id.eqNullSafe(visitors.visitor_id), "left_semi")
+        changed_days = touched.select(calendar_day("visit_date").alias("visit_date")).unionByName(spend_days).distinct()
+        new = mart_from(written).select(*MART_COLUMNS)
         rows = new.join(changed_days, new.visit_date.eqNullSafe(changed_days.visit_date), "left_semi")
         markers = changed_days.select(
             *[F.col("visit_date") if c == "visit_date" else F.lit(None).cast(CAMPAIGN_MART[c].dataType).alias(c) for c in MART_COLUMNS]
@@ -192,9 +210,8 @@ def mart_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             "visit_date"
         ).parquet(mart_path)
 
-    for batch, step in steps:
-        step["mart"] = mart_from
-        state.write(batch, step, before_commit=merge)
+    for batch, step, arrived in steps:
+        state.write(batch, step, before_commit=lambda written, arrived=arrived: merge(written, *arrived))
     if state.last() is None:
         return spark.createDataFrame([], CAMPAIGN_MART)
     return read_marked_mart(spark, mart_path)

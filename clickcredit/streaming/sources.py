@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickcredit.sources.schemas import TABLE_SCHEMAS
+from clickcredit.sources.tables import table_path
 
 
 def stream_files(
@@ -30,9 +31,10 @@ def stream_files(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``name`` stored as ``data_dir/name.parquet`` (a file or a folder of files)."""
-    import os
-
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
+    path = table_path(data_dir, name)
+    # The file system that holds the table tells whether it is a folder, whatever kind of path this is.
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
         return stream_files(spark, path, TABLE_SCHEMAS[name], None, max_files_per_trigger)
     return stream_files(spark, data_dir, TABLE_SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)

@@ -122,3 +122,29 @@ def test_carried_state_keeps_empty_and_derived_tables(spark, scratch):
     # The next step reads the previous one while writing the other slot.
     reopened.write(2, {"full": reopened.read("full", "n long, s string").where("n = 2")})
     assert [tuple(r) for r in CarriedState(spark, f"{scratch}/state").read("full", "n long, s string").collect()] == [(2, None)]
+
+
+def test_later_days_and_late_rows_reach_the_mart(spark, scratch):
+    # Made-up visitors: the second file brings a new day and a late row for the first one.
+    first = [("w1", "2024-04-01 10:00:00", "yandex", "cpc", "alpha")]
+    more = [("w2", "2024-04-03 10:00:00", "vk", "cpc", "beta"), ("w3", "2024-04-01 09:00:00", "vk", "cpc", "beta")]
+    data_dir = write_tables(fixture_tables(spark, sessions=first, leads=[], ya=[], vk=[]), f"{scratch}/tables")
+    assert incremental.mart_daily_upsert(spark, data_dir).count() == 1
+    sessions_df(spark, more).write.mode("append").parquet(f"{data_dir}/sessions.parquet")
+    t = fixture_tables(spark, sessions=first + more, leads=[], ya=[], vk=[])
+    expected = multiset(funnel.build_mart(attribution.last_paid_click(t.sessions, t.leads), t.feed_list))
+    assert multiset(incremental.mart_daily_upsert(spark, data_dir)) == expected
+    assert multiset(incremental.rolling_mart_backfill(spark, data_dir)) == expected
+
+
+def test_upsert_without_paid_visits_is_empty(spark, scratch):
+    sessions = [("w1", "2024-04-01 10:00:00", "direct", "organic", None)]
+    data_dir = write_tables(fixture_tables(spark, sessions=sessions, leads=[], ya=[], vk=[]), f"{scratch}/tables")
+    assert incremental.mart_daily_upsert(spark, data_dir).collect() == []
+
+
+def test_streams_read_folder_tables_on_uri_paths(spark, scratch):
+    data_dir = "file:" + write_tables(fixture_tables(spark), f"{scratch}/tables")
+    t = fixture_tables(spark)
+    assert multiset(streams.streaming_session_dedup(spark, data_dir)) == multiset(t.sessions.distinct())
+    assert streams.streaming_paid_visits_hourly(spark, data_dir).count() > 0

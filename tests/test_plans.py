@@ -149,3 +149,8 @@ def test_trailing_cost_per_visitor_matches_its_definition(spark):
     keys = {(r[0], r[2]) for r in rows if r[2] in ("vk", "yandex")}
     assert got == {(day, source): _trailing_cpu(rows, day, source) for day, source in keys}
     assert got[(None, "vk")] is None and got[(d + dt.timedelta(days=20), "vk")] == 0
+
+
+def test_lead_credit_scans_visits_once(tables):
+    plan = attribution.last_paid_click(tables.sessions, tables.leads)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [row_number") == 1 and "Union" not in plan
