@@ -59,9 +59,7 @@ def train(documents: DataFrame, labels: DataFrame) -> AdditiveModel:
     rows = documents.join(F.broadcast(sample), F.col("doc_id") == F.col("sample_id")).select("text", "label")
     # A label and ten numbers for each document of the bounded sample, in an order that repeats.
     found = rows.mapInArrow(_features, "label int, features array<double>").orderBy("features", "label").limit(TRAINING_MOST).toArrow()
-    matrix = np.array(found["features"].to_pylist(), float).reshape(found.num_rows, -1)
-    if not found.num_rows:
-        matrix = features(Texts(pa.array([], pa.string())))
+    matrix = np.array(found["features"].to_pylist()) if found.num_rows else features(Texts(pa.array([], pa.string())))
     return fit(matrix, (found["label"].to_numpy() > 0).astype(float))
 
 
