@@ -244,8 +244,10 @@ def near_copies(documents: DataFrame) -> DataFrame:
         if more.isEmpty():
             continue
         seen = seen.union(more)
-        links = saved(links.union(_verified(more, _sets(documents, one, more))), "near_copies")
-        roots = components(links, "a", "b")
+        more = saved(_verified(more, _sets(documents, one, more)), "near_copies")
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = components(links, "a", "b")
 
     named = ids.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

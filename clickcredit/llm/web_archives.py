@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcredit.llm.store import saved
+
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _RECORDS = (
     "record_id string, date string, uri string, ip string, kind string, head binary, payload binary, digest string"
@@ -150,8 +152,10 @@ def convert(spark: SparkSession, arc_folder: str, warc_folder: str) -> None:
     records = files.mapInArrow(_parse_arc, _RECORDS)
     captures = records.select("digest", F.struct("date", "record_id").alias("capture"))
     latest = captures.groupBy("digest").agg(F.max("capture").alias("last"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    # Only payloads that occur again are in the small side of this join.
-    records = records.join(latest.select("digest", F.col("last.record_id").alias("last_id")), "digest", "left")
+    # Only payloads that occur again are stored here. If they are few, Spark sees so from the table's size and
+    # leaves the records with their payloads where they are.
+    latest = saved(latest.select("digest", F.col("last.record_id").alias("last_id")), "web_archives/repeated")
+    records = records.join(latest, "digest", "left")
     records = records.withColumn("original_id", F.when(F.col("last_id") != F.col("record_id"), F.col("last_id"))).drop("last_id")
     text = records.mapInArrow(_write_warc, "record binary").select(F.col("record").cast("string").alias("value"))
     text.write.option("compression", "gzip").option("lineSep", "\n").text(warc_folder)
