@@ -1,9 +1,10 @@
 """Validated readers for the raw tables.
 
 A table is read with its declared schema. Before any data is touched, the
-file footers are checked: a declared column that is missing, or stored with a
-type that cannot be read as the declared one, fails the read with
-:class:`SchemaMismatch` instead of silently turning into NULLs.
+schema that Spark infers for the table is checked: a declared column that is
+missing, or stored with a type that cannot be read as the declared one, fails
+the read with :class:`SchemaMismatch`. Spark infers it from one file, so a column
+that only other files lack is read as NULL there.
 """
 
 from __future__ import annotations
