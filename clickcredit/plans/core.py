@@ -4,7 +4,8 @@ Each function here takes ``(spark, data_dir)``: it reads the four raw tables
 under ``data_dir`` with their declared schemas and returns the result as a
 lazy DataFrame. Functions whose job is to publish something (the attribution
 table, the campaign mart, the CSV exports) write it below the session's shared
-folder (``spark.checkpoint.dir``) and return what they published, read back.
+folder (``spark.checkpoint.dir``), each run in a folder of its own, and return
+what they published, read back.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickcredit.operators import attribution, funnel, lags
 from clickcredit.plans import reports
-from clickcredit.session import job_dir
+from clickcredit.sources.published import published_run
 from clickcredit.sources.schemas import ATTRIBUTION, CAMPAIGN_MART
 from clickcredit.sources.sinks import read_csv_report, read_table_at, write_csv_report, write_table
 from clickcredit.sources.tables import load_tables, scan_ad_feeds, scan_leads, scan_sessions
@@ -34,7 +35,8 @@ def _funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the last-paid-click attribution table and return it."""
-    path = write_table(_lpc(spark, data_dir), f"{job_dir(spark, 'attribute_last_paid_click')}/attribution")
+    with published_run(spark, "attribute_last_paid_click", data_dir) as run:
+        path = write_table(_lpc(spark, data_dir), f"{run}/attribution")
     return read_table_at(spark, path, ATTRIBUTION)
 
 
@@ -55,7 +57,8 @@ def campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the campaign mart for the reports to share and return it."""
-    path = write_table(_mart(spark, data_dir), f"{job_dir(spark, 'campaign_mart')}/mart")
+    with published_run(spark, "campaign_mart", data_dir) as run:
+        path = write_table(_mart(spark, data_dir), f"{run}/mart")
     return read_table_at(spark, path, CAMPAIGN_MART)
 
 
@@ -66,8 +69,9 @@ def won_lead_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _export_in_order(spark: SparkSession, report: DataFrame, job: str) -> DataFrame:
-    path = write_csv_report(report, f"{job_dir(spark, job)}/csv", single_file=True)
+def _export_in_order(spark: SparkSession, data_dir: str, report: DataFrame, job: str) -> DataFrame:
+    with published_run(spark, job, data_dir) as run:
+        path = write_csv_report(report, f"{run}/csv", single_file=True)
     return read_csv_report(spark, path, report.schema)
 
 
@@ -75,12 +79,13 @@ def last_paid_click_top(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     """Top-n visitors by deal value whose latest visit was paid; exported as one ordered CSV file."""
     t_sessions, t_leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)
     top = reports.last_paid_click_top(attribution.last_click_if_paid(t_sessions, t_leads), n)
-    return _export_in_order(spark, top, "last_paid_click_top")
+    return _export_in_order(spark, data_dir, top, "last_paid_click_top")
 
 
 def campaign_daily_top(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     """Top-n campaign-days by revenue; exported as one ordered CSV file."""
-    return _export_in_order(spark, reports.campaign_daily_top(_mart(spark, data_dir), n), "campaign_daily_top")
+    top = reports.campaign_daily_top(_mart(spark, data_dir), n)
+    return _export_in_order(spark, data_dir, top, "campaign_daily_top")
 
 
 def daily_source_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,20 @@
 """Scheduled jobs: ingest, nightly attribution, dashboard refresh and BI export.
 
-Jobs publish below the session's shared folder (``spark.checkpoint.dir``).
-Each output is written by overwriting a fixed path, so a rerun after a stop
-leaves one copy of every table. The dashboard refresh writes each run into its
-own folder and adds a manifest last; a run without a manifest is incomplete
-and readers ignore it.
+Jobs publish below the session's shared folder (``spark.checkpoint.dir``), each
+run in a folder of its own, so a run never disturbs readers of an earlier one.
+:func:`clickcredit.sources.published.latest_run` names the last complete run of a
+job; a run that was stopped half-way is never named.
 """
 
 from __future__ import annotations
 
-import datetime
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.operators import attribution, funnel, lags
 from clickcredit.plans import reports
-from clickcredit.session import job_dir
 from clickcredit.sources import ingest
+from clickcredit.sources.published import published_run
 from clickcredit.sources.schemas import ATTRIBUTION, CAMPAIGN_MART
 from clickcredit.sources.sinks import read_csv_report, read_table_at, write_csv_report, write_table
 from clickcredit.sources.tables import Tables, load_tables
@@ -39,7 +35,8 @@ def publish_attribution_and_mart(spark: SparkSession, tables: Tables, out_dir: s
 def nightly_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw tables, publish the attribution table and campaign mart, return the mart."""
     tables = load_tables(spark, data_dir)
-    _, mart = publish_attribution_and_mart(spark, tables, job_dir(spark, "nightly_attribution_job"))
+    with published_run(spark, "nightly_attribution_job", data_dir) as run:
+        _, mart = publish_attribution_and_mart(spark, tables, run)
     return mart
 
 
@@ -49,8 +46,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the manifest of the published set: report name, row count and path.
     """
     tables = load_tables(spark, data_dir)
-    run = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    out = f"{job_dir(spark, 'dashboard_refresh')}/run={run}"
+    with published_run(spark, "dashboard_refresh", data_dir) as run:
+        return _publish_dashboard(spark, tables, run)
+
+
+def _publish_dashboard(spark: SparkSession, tables: Tables, out: str) -> DataFrame:
     attributed, mart = publish_attribution_and_mart(spark, tables, out)
     built = {
         "daily_source_kpis": reports.daily_source_kpis(mart),
@@ -76,20 +76,24 @@ def campaign_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole campaign mart as CSV (header, empty field for NULL) and return it read back."""
     t = load_tables(spark, data_dir)
     mart = funnel.build_mart(attribution.last_paid_click(t.sessions, t.leads), t.feed_list)
-    path = write_csv_report(mart, f"{job_dir(spark, 'campaign_report_export')}/csv")
+    with published_run(spark, "campaign_report_export", data_dir) as run:
+        path = write_csv_report(mart, f"{run}/csv")
     return read_csv_report(spark, path, CAMPAIGN_MART)
 
 
 def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load visits into a clean table, quarantining rows without visitor or time."""
-    return ingest.ingest_sessions_to(spark, data_dir, job_dir(spark, "ingest_sessions"))
+    with published_run(spark, "ingest_sessions", data_dir) as run:
+        return ingest.ingest_sessions_to(spark, data_dir, run)
 
 
 def ingest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CRM export into a table with one row per lead."""
-    return ingest.ingest_leads_to(spark, data_dir, job_dir(spark, "ingest_leads"))
+    with published_run(spark, "ingest_leads", data_dir) as run:
+        return ingest.ingest_leads_to(spark, data_dir, run)
 
 
 def ingest_ad_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both spend feeds into one table labelled by feed, without repeated rows."""
-    return ingest.ingest_ad_feeds_to(spark, data_dir, job_dir(spark, "ingest_ad_feeds"))
+    with published_run(spark, "ingest_ad_feeds", data_dir) as run:
+        return ingest.ingest_ad_feeds_to(spark, data_dir, run)
