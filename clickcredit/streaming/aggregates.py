@@ -2,8 +2,8 @@
 
 * :func:`dedup_visit_stream` emits each distinct visit row once, at its first
   arrival, to an append-only Parquet sink. Repeats are recognised however late
-  they come, so the deduplication state holds every distinct row seen (kept in
-  the RocksDB state store, spread over the shuffle partitions). No watermark is
+  they come, so the deduplication state holds a 32-byte digest of every distinct
+  row seen (in the state store, spread over the shuffle partitions). No watermark is
   set on purpose: one would forget old rows and let late repeats through.
 * :func:`paid_visits_hourly_stream` and :func:`daily_ad_spend_stream` keep
   running counts and sums keyed by hour or day. Late rows update their old
@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.config import PAID_MEDIUMS
@@ -22,10 +22,18 @@ from clickcredit.functions.predicates import is_paid
 from clickcredit.sources.sinks import write_table
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: each value with its length before it, NULL as a bare dash."""
+    values = [F.col(c).cast("string") for c in df.columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values]), 256))
+
+
 def dedup_visit_stream(sessions_stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Append each distinct visit row (NULLs compare equal) to ``out_path`` once; stop when caught up."""
     query = (
-        sessions_stream.dropDuplicates()
+        sessions_stream.withColumn("_digest", row_digest(sessions_stream))
+        .dropDuplicates(["_digest"])
+        .drop("_digest")
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", out_path)

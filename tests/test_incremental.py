@@ -10,6 +10,7 @@ from fixture_tables import LEAD_ROWS, SESSION_ROWS, fixture_tables, leads_df, se
 from clickcredit.operators import attribution, funnel
 from clickcredit.plans import incremental, streams
 from clickcredit.sources.schemas import LEADS, SESSIONS
+from clickcredit.streaming.aggregates import row_digest
 from clickcredit.streaming.attribution import run_attribution_stream
 from clickcredit.streaming.sources import stream_files
 from clickcredit.streaming.state import CarriedState
@@ -148,3 +149,12 @@ def test_streams_read_folder_tables_on_uri_paths(spark, scratch):
     t = fixture_tables(spark)
     assert multiset(streams.streaming_session_dedup(spark, data_dir)) == multiset(t.sessions.distinct())
     assert streams.streaming_paid_visits_hourly(spark, data_dir).count() > 0
+
+
+def test_row_digests_tell_similar_rows_apart(spark):
+    # Made-up rows that a careless encoding would mix up; the last one repeats the first.
+    rows = [("ab", "c", None), ("a", "bc", None), ("ab", "c", ""), ("ab", "c", "-"), ("", "3:abc", None), (None, "3:abc", None), ("ab", "c", None)]
+    times = ["2024-03-01 09:00:00.000001"] * 7 + ["2024-03-01 09:00:00.000002"]
+    df = spark.createDataFrame([(*r, t) for r, t in zip([*rows, rows[0]], times)], "a string, b string, c string, t string")
+    df = df.withColumn("t", df.t.cast("timestamp_ntz"))
+    assert df.select(row_digest(df)).distinct().count() == df.distinct().count() == 7
