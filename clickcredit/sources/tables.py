@@ -3,13 +3,20 @@
 A table is read with its declared schema. Before any data is touched, the
 schema that Spark infers for the table is checked: a declared column that is
 missing, or stored with a type that cannot be read as the declared one, fails
-the read with :class:`SchemaMismatch`. Spark infers it from one file, so a column
-that only other files lack is read as NULL there.
+the read with :class:`SchemaMismatch`.
+
+Spark infers that schema from one file and reads a column that another file lacks
+as NULL. Tables of several files are therefore searched for such files first: the
+columns get default values, which Spark returns only where a file lacks the
+column. Filtered by these values, complete files are skipped by their statistics.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +26,8 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     ShortType,
+    StringType,
+    StructField,
     StructType,
     TimestampNTZType,
 )
@@ -34,6 +43,17 @@ _WIDENINGS = {
     (DateType(), TimestampNTZType()),
 }
 
+# Default values that mark a column as absent from a file: at the edge of each type, so that statistics rule them out.
+_ABSENT = {
+    StringType(): "'\U0010ffff'",
+    ByteType(): "-127Y",
+    ShortType(): "-32767S",
+    IntegerType(): "-2147483647",
+    LongType(): "-9223372036854775807L",
+    DateType(): "DATE'0001-01-01'",
+    TimestampNTZType(): "TIMESTAMP_NTZ'0001-01-01 00:00:00.000001'",
+}
+
 
 class SchemaMismatch(ValueError):
     """A raw table lacks a declared column or stores it with an unreadable type."""
@@ -73,9 +93,28 @@ def conform(df: DataFrame, declared: StructType, name: str) -> DataFrame:
     )
 
 
+def check_files(spark: SparkSession, path: str, stored: StructType, declared: StructType, name: str) -> None:
+    """Fail if any file of the table lacks a declared column; ``stored`` is the schema inferred for the table."""
+    absent = {f.name: _ABSENT[stored[f.name].dataType] for f in declared.fields}
+    marked = StructType(
+        [StructField(c, stored[c].dataType, True, {"CURRENT_DEFAULT": v, "EXISTS_DEFAULT": v}) for c, v in absent.items()]
+    )
+    lacking = reduce(or_, [F.col(c) == F.expr(v) for c, v in absent.items()])
+    suspects = spark.read.schema(marked).parquet(path).where(lacking).select("_metadata.file_path").distinct()
+    # Usually none. A file may also hold such a value itself, so its own schema decides.
+    for row in suspects.toLocalIterator():
+        problems = check_schema(spark.read.parquet(unquote(row.file_path)).schema, declared, name)
+        if problems:
+            raise SchemaMismatch(f"{'; '.join(problems)} in {row.file_path}")
+
+
 def read_table(spark: SparkSession, path: str, declared: StructType, name: str) -> DataFrame:
     """Read one Parquet table, checked against and projected onto its declared schema."""
-    return conform(spark.read.parquet(path), declared, name)
+    raw = spark.read.parquet(path)
+    rows = conform(raw, declared, name)
+    if len(raw.inputFiles()) > 1:
+        check_files(spark, path, raw.schema, declared, name)
+    return rows
 
 
 def scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

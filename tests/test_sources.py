@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import glob
+import os
+import shutil
 
 import pytest
+from fixture_tables import fixture_tables, write_tables
 from pyspark.sql import functions as F
 
+from clickcredit.plans import jobs
 from clickcredit.sources import ingest
 from clickcredit.sources.schemas import ATTRIBUTION, SESSIONS
 from clickcredit.sources.sinks import read_csv_report, write_csv_report
@@ -19,6 +24,34 @@ def test_missing_column_fails(spark, scratch):
         scan_sessions(spark, scratch)
 
 
+def _files(spark, parts, folder: str) -> None:
+    """Store each DataFrame as one file of the table ``folder``, in the order of their names."""
+    os.makedirs(folder)
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{folder}.{k}")
+        shutil.copy(glob.glob(f"{folder}.{k}/part-*.parquet")[0], f"{folder}/{k} of many.parquet")
+
+
+@pytest.mark.parametrize("complete_first", [True, False])
+def test_one_file_that_lacks_a_column_fails(spark, tables, scratch, complete_first):
+    write_tables(fixture_tables(spark), f"{scratch}/whole")
+    for name in ["leads", "ya_ads", "vk_ads"]:
+        shutil.copytree(f"{scratch}/whole/{name}.parquet", f"{scratch}/{name}.parquet")
+    parts = [tables.sessions, tables.sessions.drop("medium")]
+    _files(spark, parts if complete_first else parts[::-1], f"{scratch}/sessions.parquet")
+    with pytest.raises(SchemaMismatch, match="sessions.medium is missing"):
+        scan_sessions(spark, scratch)
+    with pytest.raises(SchemaMismatch, match="sessions.medium is missing"):
+        jobs.nightly_attribution_job(spark, scratch)
+
+
+def test_complete_files_with_edge_values_pass(spark, tables, scratch):
+    # Made-up medium at the very end of all texts, which the search for incomplete files looks for.
+    edge = tables.sessions.withColumn("medium", F.lit("\U0010ffff"))
+    _files(spark, [tables.sessions, edge, tables.sessions.limit(0)], f"{scratch}/sessions.parquet")
+    assert scan_sessions(spark, scratch).count() == 2 * tables.sessions.count()
+
+
 def test_mistyped_column_fails(spark, scratch):
     bad = spark.createDataFrame([("v1", "yesterday")], "visitor_id string, visit_date string")
     for c in ["landing_page", "source", "medium", "campaign", "content"]:
