@@ -1,18 +1,19 @@
 """Day-by-day processing: a rolling backfill of the mart and a daily merge into a persisted mart.
 
-Both feed the tables to the attribution one calendar day at a time (by
-``visit_date``, ``created_at`` and ``campaign_date``; rows without a time go
-with the first day), carrying the exact state described in
-:mod:`clickcredit.streaming.attribution` plus the spend seen so far. After the
-last day the mart equals the batch mart over the whole tables.
-
-``mart_daily_upsert`` merges each day's result into a mart table partitioned
-by visit_date: only the days whose rows changed are rewritten (Spark's
-dynamic partition overwrite), and each rewritten day also gets one marker row,
-so a day whose rows all vanished is rewritten to hold only its marker. Readers
-drop marker rows. Days can change only where the day's visitors were or are now
-credited, or where spend arrived. The merge runs before the step is recorded, so
-a step stopped half-way is redone in full.
+Both take the tables one calendar day at a time (by ``visit_date``,
+``created_at`` and ``campaign_date``; rows without a time go with the first
+day). After the last day the mart equals the batch mart over the whole tables.
+
+``rolling_mart_backfill`` carries the exact state described in
+:mod:`clickcredit.streaming.attribution` plus the spend seen so far.
+
+``mart_daily_upsert`` first works out, for all days at once, what each day
+changes in the campaign funnel (:mod:`clickcredit.operators.history`). A day's
+step then adds up the changes of those visit days that it touches and rewrites
+only them in the mart, which is partitioned by visit_date. A step reads no mart
+rows and is recorded after its merge, so one stopped half-way is redone in full.
+A key that vanished stays as a row without counts, so that a visit day that lost
+all its rows is rewritten too; readers drop such rows.
 
 Progress belongs to one version of the input files. When a file is added or
 replaced, later days and late rows for finished ones included, the next run
@@ -26,16 +27,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from clickcredit.config import FEEDS
 from clickcredit.functions.dates import calendar_day
-from clickcredit.operators import funnel
+from clickcredit.operators import funnel, history
 from clickcredit.session import source_dir
 from clickcredit.sources.schemas import CAMPAIGN_MART, MART_COLUMNS
 from clickcredit.sources.sinks import write_table
 from clickcredit.sources.tables import Tables, load_tables, table_path
-from clickcredit.streaming.attribution import VISIT_STATE, attributed_from, step_tables
+from clickcredit.streaming.attribution import attributed_from, step_tables
 from clickcredit.streaming.state import CarriedState
 
 SPEND_STATE = StructType(
@@ -48,7 +49,14 @@ SPEND_STATE = StructType(
         StructField("total_cost", LongType()),
     ]
 )
-MARKER = "_day_marker"
+CHANGES = StructType(
+    [
+        StructField("day", DateType()),
+        StructField("visit_date", DateType()),
+        *[StructField(c, StringType()) for c in funnel.UTM],
+        *[StructField(c, LongType()) for c in ("credits", "amounts", *history.MEASURES)],
+    ]
+)
 
 
 def input_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -61,6 +69,10 @@ def input_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{source_dir(spark, job, data_dir)}/input={version}"
 
 
+def _batch(day: datetime.date) -> int:
+    return (day - datetime.date(1970, 1, 1)).days
+
+
 def batch_days(tables: Tables) -> list[datetime.date]:
     """The calendar days on which any visit, lead or spend row falls, ascending.
 
@@ -123,15 +135,8 @@ def _day_step(state: CarriedState, staged: Tables, day: datetime.date) -> dict:
     return step
 
 
-def _arrived(staged: Tables, day: datetime.date) -> tuple[DataFrame, DataFrame]:
-    """The visitors with a visit or lead that arrived on ``day``, and the days of the spend that did."""
-    visitors = _on_day(staged.sessions, day).select("visitor_id").unionByName(_on_day(staged.leads, day).select("visitor_id"))
-    spend = [_on_day(df, day).select(calendar_day("campaign_date").alias("visit_date")) for df in staged.feeds.values()]
-    return visitors.distinct(), reduce(DataFrame.unionByName, spend)
-
-
 def daily_steps(spark: SparkSession, tables: Tables, root: str):
-    """The carried state and, for each day not yet applied, (batch number, step tables, what arrived).
+    """The carried state and, for each day not yet applied, (batch number, step tables).
 
     The inputs are staged by day before the first step; a restart after any
     recorded step reuses the staged copy.
@@ -151,10 +156,10 @@ def daily_steps(spark: SparkSession, tables: Tables, root: str):
 
     def pending():
         for day in days:
-            batch = (day - datetime.date(1970, 1, 1)).days
+            batch = _batch(day)
             last = state.last_batch()
             if last is None or batch > last:
-                yield batch, _day_step(state, staged, day), _arrived(staged, day)
+                yield batch, _day_step(state, staged, day)
 
     return state, pending()
 
@@ -168,7 +173,7 @@ def mart_from(written) -> DataFrame:
 def run_daily(spark: SparkSession, tables: Tables, root: str) -> CarriedState:
     """Apply every day not yet applied, in order, and return the carried state."""
     state, steps = daily_steps(spark, tables, root)
-    for batch, step, _ in steps:
+    for batch, step in steps:
         state.write(batch, step)
     return state
 
@@ -182,36 +187,34 @@ def rolling_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_from(lambda name, schema: state.read(name, schema)).select(*MART_COLUMNS)
 
 
-def read_marked_mart(spark: SparkSession, path: str) -> DataFrame:
-    """The mart rows of a table maintained by :func:`mart_daily_upsert`, marker rows dropped."""
-    schema = StructType([*CAMPAIGN_MART.fields, StructField(MARKER, BooleanType())])
-    return spark.read.schema(schema).parquet(path).where(~F.col(MARKER)).select(*MART_COLUMNS)
-
-
 def mart_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's recomputed campaign rows into the persisted mart; returns the mart after the last day."""
     root = input_dir(spark, "mart_daily_upsert", data_dir)
-    mart_path = f"{root}/mart"
-    state, steps = daily_steps(spark, load_tables(spark, data_dir), root)
-
-    def merge(written, visitors: DataFrame, spend_days: DataFrame) -> None:
-        credited = state.read("visits", VISIT_STATE).unionByName(written("visits", VISIT_STATE))
-        touched = credited.join(visitors, credited.visitor_id.eqNullSafe(visitors.visitor_id), "left_semi")
-        changed_days = touched.select(calendar_day("visit_date").alias("visit_date")).unionByName(spend_days).distinct()
-        new = mart_from(written).select(*MART_COLUMNS)
-        rows = new.join(changed_days, new.visit_date.eqNullSafe(changed_days.visit_date), "left_semi")
-        markers = changed_days.select(
-            *[F.col("visit_date") if c == "visit_date" else F.lit(None).cast(CAMPAIGN_MART[c].dataType).alias(c) for c in MART_COLUMNS]
-        )
-        changes = rows.withColumn(MARKER, F.lit(False)).unionByName(markers.withColumn(MARKER, F.lit(True)))
-        # One task per changed day writes that day's file: a mart day is an aggregate (one row
-        # per campaign tag set), so it stays small whatever the size of the raw tables.
-        changes.repartition("visit_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "visit_date"
-        ).parquet(mart_path)
-
-    for batch, step, arrived in steps:
-        state.write(batch, step, before_commit=lambda written, arrived=arrived: merge(written, *arrived))
-    if state.last() is None:
+    tables = load_tables(spark, data_dir)
+    days = batch_days(tables)
+    state = CarriedState(spark, f"{root}/progress")
+    if days and state.last() is None:
+        found = history.funnel_changes(history.credited_spans(tables.sessions, tables.leads, days[0]))
+        write_table(found.repartition("visit_date"), f"{root}/changes", partition_by=("visit_date",))
+        write_table(funnel.campaign_spend(tables.feed_list), f"{root}/spend")
+    changes = spark.read.schema(CHANGES).parquet(f"{root}/changes") if days else spark.createDataFrame([], CHANGES)
+    # The visit days that each day touches: bounded by the time span, not by the data volume.
+    touched: dict[datetime.date, list] = {}
+    for row in changes.select("day", "visit_date").distinct().collect():
+        touched.setdefault(row.day, []).append(row.visit_date)
+
+    for day in days:
+        if state.last_batch() is not None and _batch(day) <= state.last_batch():
+            continue
+        if day in touched:
+            known = F.col("visit_date").isin([d for d in touched[day] if d is not None])
+            of_days = known | F.col("visit_date").isNull() if None in touched[day] else known
+            # One task per visit day adds up and writes that day's rows: aggregates, one per campaign and day of change.
+            so_far = changes.where(of_days & (F.col("day") <= F.lit(day))).repartition("visit_date")
+            spend = spark.read.schema(SPEND_STATE).parquet(f"{root}/spend").drop("feed")
+            rows = funnel.campaign_mart(history.funnel_from(so_far), spend)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("visit_date").parquet(f"{root}/mart")
+        state.write(_batch(day), {})
+    if not touched:
         return spark.createDataFrame([], CAMPAIGN_MART)
-    return read_marked_mart(spark, mart_path)
+    return spark.read.schema(CAMPAIGN_MART).parquet(f"{root}/mart").where("visitors_count is not null").select(*MART_COLUMNS)

@@ -7,7 +7,7 @@ import datetime
 
 from fixture_tables import LEAD_ROWS, SESSION_ROWS, fixture_tables, leads_df, sessions_df, write_tables
 
-from clickcredit.operators import attribution, funnel
+from clickcredit.operators import attribution, funnel, history
 from clickcredit.plans import incremental, streams
 from clickcredit.sources.schemas import LEADS, SESSIONS
 from clickcredit.streaming.aggregates import row_digest
@@ -158,3 +158,29 @@ def test_row_digests_tell_similar_rows_apart(spark):
     df = spark.createDataFrame([(*r, t) for r, t in zip([*rows, rows[0]], times)], "a string, b string, c string, t string")
     df = df.withColumn("t", df.t.cast("timestamp_ntz"))
     assert df.select(row_digest(df)).distinct().count() == df.distinct().count() == 7
+
+
+def test_changes_add_up_to_the_funnel_of_every_day(spark):
+    # Made-up visitors: replaced clicks, a lead that comes after the replacement, rows without visitor, time or amount.
+    visits = [
+        ("w1", "2024-04-01 10:00:00", "yandex", "cpc", "alpha"),
+        ("w1", "2024-04-03 10:00:00", "vk", "cpc", "beta"),
+        ("w2", "2024-04-01 11:00:00", "vk", "cpc", "beta"),
+        ("w3", None, "vk", "cpc", "beta"),
+        ("w3", "2024-04-02 10:00:00", "yandex", "cpc", "alpha"),
+        (None, "2024-04-02 12:00:00", "yandex", "cpc", None),
+    ]
+    created = [
+        ("w1", "L1", 100, "2024-04-01 12:00:00", "paid", 142),
+        ("w1", "L2", 200, "2024-04-03 09:00:00", "paid", 142),
+        ("w2", "L3", None, "2024-04-02 09:00:00", None, 142),
+        ("w3", "L4", 50, "2024-04-04 09:00:00", "paid", 142),
+    ]
+    days = [datetime.date(2024, 4, d) for d in (1, 2, 3, 4)]
+    sessions, leads = sessions_df(spark, visits), leads_df(spark, created)
+    changes = history.funnel_changes(history.credited_spans(sessions, leads, days[0]))
+    for day in days:
+        so_far = history.funnel_from(changes.where(changes.day <= day)).where("visitors_count is not null")
+        known = sessions.where(f"visit_date is null or to_date(visit_date) <= '{day}'")
+        expected = funnel.campaign_funnel(attribution.last_paid_click(known, leads.where(f"to_date(created_at) <= '{day}'")))
+        assert multiset(so_far.select(expected.columns)) == multiset(expected)
