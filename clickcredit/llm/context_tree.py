@@ -5,6 +5,9 @@ up to ``depth`` bytes before it (its context), the counts of both answers give a
 Krichevsky-Trofimov estimate. The model doesn't pick one context length: in every
 node it weighs "stop here" against "look one byte further back" by how well each
 would have predicted the training text, and mixes their predictions accordingly.
+
+Runs that share their nearest context bytes form a branch. Branches depend on each
+other only through the nodes above them, so a large tree can be built in parts.
 """
 
 from __future__ import annotations
@@ -14,8 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-SLOT_BITS = 22
-
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural log of the gamma function for x > 0 (Stirling's series, shifted up by six)."""
@@ -45,23 +46,9 @@ class ContextTree:
     nodes: list[np.ndarray]
     fixed: list[np.ndarray]
     open: list[np.ndarray]
-    grams: np.ndarray
-    logs: np.ndarray
-    slots: np.ndarray
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 of the chance of each gram's last byte after its first ``depth`` bytes."""
-        if not len(self.grams):
-            return self._walk(grams)
-        at = self.slots[_slot(grams)]
-        found = self.logs[at]
-        missed = np.flatnonzero(self.grams[at] != grams)
-        if len(missed):
-            rare, where = np.unique(grams[missed], return_inverse=True)
-            found[missed] = self._walk(rare)[where]
-        return found
-
-    def _walk(self, grams: np.ndarray) -> np.ndarray:
+        """Log10 of the chance of each gram's last byte after the bytes before it."""
         total = np.zeros(len(grams))
         for node, yes in _steps(grams):
             chance = np.full(len(grams), 0.5)
@@ -78,14 +65,10 @@ class ContextTree:
         return total
 
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def build(grams: np.ndarray, counts: np.ndarray, depth: int) -> ContextTree:
-    """The tree of a text whose distinct runs of ``depth + 1`` bytes (the last byte lowest) have these counts."""
+def _counted(grams: np.ndarray, counts: np.ndarray, depths: range) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+    """Per depth the sorted nodes and how often each answered no and yes."""
     nodes, zeros, ones = [], [], []
-    for d in range(depth + 1):
+    for d in depths:
         short, where = np.unique(grams & _mask(d), return_inverse=True)
         weight = np.bincount(where, counts, len(short)) if len(short) else np.zeros(0)
         found = []
@@ -97,29 +80,55 @@ def build(grams: np.ndarray, counts: np.ndarray, depth: int) -> ContextTree:
         nodes.append(keys[order])
         zeros.append(no[order])
         ones.append(yes[order])
+    return nodes, zeros, ones
+
 
-    # From the longest contexts up: how likely each node makes the answers it has seen.
-    stop: list[np.ndarray] = [np.ones(len(nodes[depth]))] * (depth + 1)
-    parents: list[np.ndarray] = [np.zeros(0, np.int64)] * (depth + 1)
-    below = None
-    for d in range(depth, -1, -1):
-        own = _log_gamma(zeros[d] + 0.5) + _log_gamma(ones[d] + 0.5) - _log_gamma(zeros[d] + ones[d] + 1) - np.log(np.pi)
-        if d < depth:
-            further = np.bincount(parents[d + 1], below, len(own))
+def _weighed(nodes, zeros, ones, depths: range, further: np.ndarray | None) -> tuple[list[np.ndarray], np.ndarray]:
+    """From the longest contexts up: the weight of stopping in each node, and how likely the first depth's make their answers."""
+    stop = [np.ones(len(keys)) for keys in nodes]
+    own = np.zeros(0)
+    for k in range(len(nodes) - 1, -1, -1):
+        own = _log_gamma(zeros[k] + 0.5) + _log_gamma(ones[k] + 0.5) - _log_gamma(zeros[k] + ones[k] + 1) - np.log(np.pi)
+        if further is not None:
             both = np.logaddexp(own, further) - np.log(2)
-            stop[d], own = np.exp(own - np.log(2) - both), both
+            stop[k], own = np.exp(own - np.log(2) - both), both
+        if k:
+            further = np.bincount(np.searchsorted(nodes[k - 1], nodes[k] & _mask(depths[k - 1])), own, len(nodes[k - 1]))
+    return stop, own
+
+
+def branch_logs(grams: np.ndarray, counts: np.ndarray, first: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For whole branches of ``first`` context bytes: the nodes right above them, and how likely the branches make their answers.
+
+    Logs of several branches below one node add up.
+    """
+    depths = range(first, depth + 1)
+    nodes, zeros, ones = _counted(grams, counts, depths)
+    _, own = _weighed(nodes, zeros, ones, depths, None)
+    above, where = np.unique(nodes[0] & _mask(first - 1), return_inverse=True)
+    return above, np.bincount(where, own, len(above))
+
+
+def build(
+    grams: np.ndarray, counts: np.ndarray, depth: int, upper: ContextTree | None = None, further: np.ndarray | None = None
+) -> ContextTree:
+    """The tree of a text whose distinct runs of ``depth + 1`` bytes (the last byte lowest) have these counts.
+
+    With ``upper``, the tree's upper part, only what lies below is built, from whole
+    branches. ``further`` has the :func:`branch_logs` of the deepest nodes, in order,
+    if branches go on below them.
+    """
+    depths = range(upper.depth + 1 if upper else 0, depth + 1)
+    nodes, zeros, ones = _counted(grams, counts, depths)
+    stop, _ = _weighed(nodes, zeros, ones, depths, further)
+    tree = ContextTree(depth, *(list(part) for part in ((upper.nodes, upper.fixed, upper.open) if upper else ((), (), ()))))
+    for k, d in enumerate(depths):
+        yes = (ones[k] + 0.5) / (zeros[k] + ones[k] + 1)
+        before, left = 0.0, 1.0
         if d:
-            parents[d] = np.searchsorted(nodes[d - 1], nodes[d] & _mask(d - 1))
-        below = own
-
-    fixed, open_ = [], []
-    for d in range(depth + 1):
-        yes = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1)
-        before, left = (fixed[-1][parents[d]], open_[-1][parents[d]]) if d else (0.0, 1.0)
-        fixed.append(before + left * stop[d] * yes)
-        open_.append(left * (1 - stop[d]))
-
-    tree = ContextTree(depth, nodes, fixed, open_, np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, np.int32))
-    slots = np.zeros(1 << SLOT_BITS, np.int32)
-    slots[_slot(grams)] = np.arange(len(grams), dtype=np.int32)
-    return ContextTree(depth, nodes, fixed, open_, grams, tree._walk(grams), slots)
+            parents = np.searchsorted(tree.nodes[-1], nodes[k] & _mask(d - 1))
+            before, left = tree.fixed[-1][parents], tree.open[-1][parents]
+        tree.nodes.append(nodes[k])
+        tree.fixed.append(before + left * stop[k] * yes)
+        tree.open.append(left * (1 - stop[k]))
+    return tree

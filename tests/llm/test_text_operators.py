@@ -132,6 +132,26 @@ def test_language_model_counts_and_sums_to_one(docs, texts):
         assert (10 ** tree.log10(np.uint64(context) + np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
 
 
+def test_language_model_keeps_long_contexts_of_a_large_corpus(spark):
+    # Made-up texts with over 700,000 different byte runs, and one pattern that only five bytes of context tell apart.
+    rng = np.random.default_rng(4)
+    noise = ["".join(map(chr, rng.integers(97, 123, 25_000))) for _ in range(40)]
+    rows = [*enumerate(noise), *((100 + k, f"{'17'[k % 2]}0000{'28'[k % 2]}" * 300) for k in range(40))]
+    found = {r.doc_id: r for r in likelihoods(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    grams: dict[int, int] = {}
+    for k, text in rows:
+        data = bytes(5) + text.encode() + b"\0"
+        for at in range(len(data) - 5) if not found[k].held_out else ():
+            gram = int.from_bytes(data[at : at + 6], "big")
+            grams[gram] = grams.get(gram, 0) + 1
+    assert len(grams) > 700_000
+    tree = context_tree.build(np.array(list(grams), np.uint64), np.array(list(grams.values())), 5)
+    for k, text in rows[::9]:
+        data = bytes(5) + text.encode() + b"\0"
+        own = np.array([int.from_bytes(data[at : at + 6], "big") for at in range(len(data) - 5)], np.uint64)
+        assert found[k].score == pytest.approx(tree.log10(own).sum())
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns, some of which imitate the template.
     rng = random.Random(1)
