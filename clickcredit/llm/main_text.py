@@ -4,7 +4,8 @@ Every paragraph gives points for its length and its commas to the elements aroun
 it: all to its parent, half to the grandparent, less further up. Elements lose
 points by the share of their text that is link text. The element with the most
 points holds the article; neighbours of it that score well belong to it too.
-Menus, forms, adverts, comments and the like are set aside beforehand.
+Menus, forms, adverts, comments and the like are set aside beforehand, unless one
+of them is wrapped around most of the page's running text.
 """
 
 from __future__ import annotations
@@ -40,12 +41,14 @@ _SCOPES = frozenset("table td th ul ol dl article section div aside nav form bod
 _NEVER = frozenset("aside button dialog footer form head header nav".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _UNWANTED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|banner|promo(?:tion)?|comments?|disqus|respond|"
+    r"(?:^|\s)(?:(?:site|page|main|top|primary|secondary|left|right|social|cookie)[_-])?(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|banner|promo(?:tion)?|comments?|disqus|respond|"
     r"replies|sidebar|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|header|masthead|footer|foot|cookies?|"
     r"consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|share|sharing|social|"
-    r"related|recommended|recommendations|widget|toolbar|complementary|contentinfo|banner|search)(?=$|[\s_-])",
+    r"related|recommended|recommendations|widget|toolbar|complementary|contentinfo|search)"
+    r"(?:[_-](?:area|list|section|box|bar|links|buttons|posts|container|wrapper))?(?=$|\s)",
     re.I,
 )
+_COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies)(?:[_-](?:area|list|section|box|container|wrapper))?(?=$|\s)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -54,7 +57,7 @@ class _Page:
     """Elements as parallel lists, and blocks of text in page order with the element that holds each."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.unwanted = ["html"], [-1], [False]
+        self.tags, self.parents, self.unwanted, self.hidden, self.comments = ["html"], [-1], [False], [False], [False]
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._words, self._linked, self._links = [0], [], 0, 0
         at = 0
@@ -66,9 +69,30 @@ class _Page:
                 (self._end if token[2] else self._start)(token[3].lower(), token[4])
         self._text(html[at:])
         self._flush()
+        self._set_aside()
+
+    def _set_aside(self) -> None:
+        """Drop the blocks in unwanted elements, except in those that hold most of the page's running text."""
+        running: dict[int, int] = {}
+        # Comments, and text outside paragraphs and articles, count only on a page that has nothing else.
+        for comments, loose in ((False, False), (False, True), (True, True)):
+            for holder, text, linked in self.blocks:
+                around = list(self.above(holder))
+                if (comments or not any(self.comments[x] for x in around)) and (
+                    loose or any(self.tags[x] in ("p", "article", "main") for x in around)
+                ):
+                    for node in around:
+                        running[node] = running.get(node, 0) + len(text) - linked
+            if running.get(0):
+                break
+        dropped = [False] * len(self.tags)
+        for node in range(1, len(self.tags)):
+            alone = self.unwanted[node] and 2 * running.get(node, 0) <= running.get(0, 0)
+            dropped[node] = dropped[self.parents[node]] or alone
+        self.blocks = [block for block in self.blocks if not dropped[block[0]]]
 
     def _text(self, raw: str) -> None:
-        if not self.unwanted[self._open[-1]]:
+        if not self.hidden[self._open[-1]]:
             self._words.append(raw)
             self._linked += len(raw) if self._links else 0
 
@@ -93,12 +117,10 @@ class _Page:
         above = self._open[-1]
         self.tags.append(tag)
         self.parents.append(above)
-        self.unwanted.append(
-            self.unwanted[above]
-            or tag in _NEVER
-            or tag not in ("html", "body", "article", "main") and bool(names and _UNWANTED.search(names))
-            or bool(attributes and _HIDDEN.search(attributes))
-        )
+        named = tag not in ("html", "body", "article", "main") and bool(names)
+        self.unwanted.append(tag in _NEVER or named and bool(_UNWANTED.search(names)))
+        self.comments.append(named and bool(_COMMENTS.search(names)))
+        self.hidden.append(self.hidden[above] or bool(attributes and _HIDDEN.search(attributes)))
         self._open.append(len(self.tags) - 1)
         self._links += tag == "a"
 

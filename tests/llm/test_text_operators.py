@@ -181,6 +181,19 @@ def test_main_text_without_surroundings(spark):
     assert [(r.page_id, r.text, r.n_chars) for r in rows] == [(1, "", 0), (2, "", 0)]
 
 
+def test_main_text_inside_wrappers_named_like_surroundings():
+    article = "<article><p>A first, long paragraph of the article.</p><p>And a second one.</p></article>"
+    text = "A first, long paragraph of the article.\nAnd a second one."
+    for start, end in (
+        ("<div class='content has-sidebar'>", "</div>"), ("<div class=elementor-widget-text-editor>", "</div>"), ("<form id=page>", "</form>"),
+        ("<div class='widget'>", "</div>"),
+    ):
+        assert main_text(f"<body>{start}<div class=menu>Home</div>{article}{end}<div class=sidebar><p>Other</p></div></body>") == text
+    assert main_text("<body><form><div>Text without paragraphs, and<br>a second line.</div></form></body>") == "Text without paragraphs, and a second line."
+    comments = "<div class=comments>" + "<article><p>A made-up comment, longer than the article itself.</p></article>" * 9 + "</div>"
+    assert main_text(f"<body><div>{article}</div>{comments}</body>") == text
+
+
 def test_licences_are_stated_or_inherited(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "Plain text."), (3, "a/b/LICENSE", "Licensed under CC BY-NC 4.0."),
