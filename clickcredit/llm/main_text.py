@@ -1,9 +1,11 @@
 """Main text of web pages by tree scoring.
 
 Every paragraph gives points for its length and its commas to the elements around
-it: all to its parent, half to the grandparent, less further up. Elements lose
-points by the share of their text that is link text. The element with the most
-points holds the article; neighbours of it that score well belong to it too.
+it: all to its parent, half to the grandparent, less further up. Lists, tables,
+quotes and sections pass their points on to the container around them. Elements
+lose points by the share of their text that is link text. The element with the most
+points holds the article; if neighbours of it score well, the element around them
+all does.
 Menus, forms, adverts, comments and the like are set aside beforehand, unless one
 of them is wrapped around most of the page's running text.
 """
@@ -50,6 +52,7 @@ _UNWANTED = re.compile(
 )
 _COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies)(?:[_-](?:area|list|section|box|container|wrapper))?(?=$|\s)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_PASSING = frozenset("li ul ol dl dt dd table caption thead tbody tfoot tr blockquote figure section".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
@@ -157,7 +160,8 @@ def main_text(html: str) -> str:
         heading = page.tags[holder] in _HEADINGS
         given = 0.1 if heading else 1 + text.count(",") + min(len(text) / 100, 3)
         inner = page.tags[holder] in ("p", "pre", "li", "td", "th", "dd", "dt", "blockquote") or heading
-        for level, node in enumerate(page.above(page.parents[holder] if inner else holder)):
+        around = [node for node in page.above(page.parents[holder] if inner else holder) if page.tags[node] not in _PASSING]
+        for level, node in enumerate(around):
             points[node] = points.get(node, 0.0) + given / (1, 2)[level] if level < 2 else points.get(node, 0.0) + given / (3 * level)
         for node in page.above(holder):
             total = chars.setdefault(node, [0, 0])
@@ -169,13 +173,15 @@ def main_text(html: str) -> str:
     best = max(score, key=lambda node: (score[node], -node))
     # An article element around the best part is the article.
     best = next((node for node in page.above(best) if page.tags[node] in ("article", "main")), best)
-    kept = {best}
+    kept, around = {best}, page.parents[best]
     if page.tags[best] not in ("article", "main", "body", "html"):
         for node in chars:
-            if page.parents[node] == page.parents[best]:
+            if page.parents[node] == around and node != best:
                 length, linked = chars[node]
                 long_text = page.tags[node] == "p" and length > 80 and linked < 0.25 * length
-                if long_text or page.tags[node] in _HEADINGS or score.get(node, 0) >= 0.2 * score[best]:
+                if long_text or score.get(node, 0) >= 0.2 * score[best]:
+                    kept.add(around)
+                elif page.tags[node] in _HEADINGS:
                     kept.add(node)
     return "\n".join(text for holder, text, _ in page.blocks if any(node in kept for node in page.above(holder)))
 

@@ -194,6 +194,17 @@ def test_main_text_inside_wrappers_named_like_surroundings():
     assert main_text(f"<body><div>{article}</div>{comments}</body>") == text
 
 
+def test_main_text_keeps_short_parts_beside_long_ones():
+    items = [f"Item {k}, with some words, that are not, so few" for k in range(9)]
+    page = "<body><div><p>Short start.</p><ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul><p>Short end.</p></div></body>"
+    assert main_text(page) == "\n".join(["Short start.", *items, "Short end."])
+    long = "A long sentence, with commas, that goes on, and on, for a while. " * 5
+    for tag in ("section", "div"):
+        parts = [long.strip(), long.strip(), "Short part."]
+        page = "<body><div>" + "".join(f"<{tag}><p>{x}</p></{tag}>" for x in parts) + "</div></body>"
+        assert main_text(page) == "\n".join(parts)
+
+
 def test_licences_are_stated_or_inherited(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "Plain text."), (3, "a/b/LICENSE", "Licensed under CC BY-NC 4.0."),
