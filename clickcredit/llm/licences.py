@@ -74,14 +74,16 @@ def stated(files: DataFrame, notices=NOTICES) -> DataFrame:
 def licences(files: DataFrame, notices=NOTICES) -> DataFrame:
     """``file_no, path, licence, similarity, stated_in`` for each row of ``files`` (``file_no``, ``path``, ``text``).
 
-    ``stated_in`` is the file's own path, or the folder whose licence file covers it;
-    all three are NULL if nothing does. Among several notices the most similar
+    ``stated_in`` is the file's own path, or the folder whose licence file covers it
+    (the top one is empty, or ``/`` for absolute paths); all three are NULL if nothing does. Among several notices the most similar
     counts, then the later name. Rows with the same number share a licence. A NULL
     path lies in no folder; a NULL text states nothing. Other columns are ignored.
     """
     files = files.select("file_no", "path", "text")
     own = stated(files, notices)
-    places = files.select("file_no", "path").withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
+    top = F.when(F.col("path").startswith("/"), "/").when(F.col("path").isNotNull(), "").alias("top")
+    places = files.select("file_no", "path", top).withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
+    places = places.withColumn("folder", F.when(F.col("folder") == "", F.col("top")).otherwise(F.col("folder")))
     found = places.join(own, "file_no", "left")
 
     name = F.regexp_extract("path", r"([^/]*)$", 1)
@@ -91,14 +93,17 @@ def licences(files: DataFrame, notices=NOTICES) -> DataFrame:
     folders = places.select("folder").where("folder is not null").distinct()
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
-    covered = folders.select("folder", F.explode(above).alias("above")).join(covering, "above")
+    covered = folders.select("folder", F.explode(F.filter(above, lambda x: x != "")).alias("above")).join(covering, "above")
     covered = covered.groupBy("folder").agg(F.max(F.struct(F.length("above").alias("depth"), "above", "given")).alias("nearest"))
-    inherited = found.join(covered, "folder", "left")
+    # The top folders lie above everything, so their two rows at most are sent to all files.
+    tops = covering.where(F.col("above").isin("", "/")).select(F.col("above").alias("top"), F.struct("above", "given").alias("last"))
+    inherited = found.join(covered, "folder", "left").join(F.broadcast(tops), "top", "left")
+    nearest = F.coalesce("nearest.given", "last.given")
     alone = F.col("licence").isNotNull()
     return inherited.select(
         "file_no",
         "path",
-        F.coalesce("licence", "nearest.given.licence").alias("licence"),
-        F.coalesce("similarity", "nearest.given.similarity").alias("similarity"),
-        F.when(alone, F.col("path")).otherwise(F.col("nearest.above")).alias("stated_in"),
+        F.coalesce("licence", nearest["licence"]).alias("licence"),
+        F.coalesce("similarity", nearest["similarity"]).alias("similarity"),
+        F.when(alone, F.col("path")).otherwise(F.coalesce("nearest.above", "last.above")).alias("stated_in"),
     )

@@ -217,6 +217,21 @@ def test_licences_are_stated_or_inherited(spark):
     }
 
 
+def test_top_licence_covers_all_folders(spark):
+    rows = [
+        (1, "LICENSE", "Released under the MIT License."), (2, "src/a.c", "int a;"), (3, "src/deep/b.c", None), (4, "c.c", ""), (5, None, "text"),
+        (6, "/usr/d.c", ""), (7, "lib/COPYING", "Licensed under CC BY 4.0."), (8, "lib/x/e.c", ""),
+    ]
+    schema = "file_no long, path string, text string"
+    found = {r.file_no: (r.licence, r.stated_in) for r in licences(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {
+        1: ("MIT", "LICENSE"), 2: ("MIT", ""), 3: ("MIT", ""), 4: ("MIT", ""), 5: (None, None), 6: (None, None),
+        7: ("CC-BY-4.0", "lib/COPYING"), 8: ("CC-BY-4.0", "lib"),
+    }
+    absolute = spark.createDataFrame([(1, "/LICENSE", "Released under the MIT License."), (2, "/a/b.c", ""), (3, "a/b.c", "")], schema)
+    assert {r.file_no: r.stated_in for r in licences(absolute).collect()} == {1: "/LICENSE", 2: "/", 3: None}
+
+
 def test_archive_records_of_both_versions():
     # A made-up archive whose body contains a line that looks like a header.
     body = b"HTTP/1.1 200 OK\r\n\r\nhttp://x 1.1.1.1 20000101000000 text/html 3\nabc"
