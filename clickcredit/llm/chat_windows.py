@@ -79,10 +79,11 @@ def _windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if window is not None:
                     rows.append(window.row(current, number))
                 current, number, window = conv_id, 0, _Window([])
-                system = [turn] if turn[0] == "system" and _cost(*turn) <= BUDGET - HISTORY else []
+                system = [turn] if turn[0] == "system" else []
             elif window.tokens + _cost(*turn) > BUDGET and len(window.turns) > window.repeated:
                 rows.append(window.row(current, number))
-                history, left = [], HISTORY
+                # History fills only what the system turn and the next turn leave of the budget.
+                history, left = [], min(HISTORY, BUDGET - sum(_cost(*x) for x in (*system, turn)))
                 for old in reversed(window.turns[len(system) :]):
                     left -= _cost(*old)
                     if left < 0:
@@ -111,8 +112,8 @@ def formatted(conversations: DataFrame) -> DataFrame:
     One row per window: its text, how many of its turns repeat earlier ones, and
     the character spans under the loss mask. Turns go by ``turn``, then role and
     text, NULLs first; repeated rows are turns of their own. A NULL text or role is
-    an empty one. Rows without conv_id form one conversation. A turn larger than
-    the budget has a window to itself and its context. Other columns are ignored.
+    an empty one. Rows without conv_id form one conversation. A turn that
+    doesn't fit the budget beside the system turn has a window with that turn only. Other columns are ignored.
     """
     turns = conversations.select("conv_id", "turn", "role", "text")
     turns = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from clickcredit.llm import context_tree
-from clickcredit.llm.chat_windows import digests, escape, formatted, unescape
+from clickcredit.llm.chat_windows import digests, escape, formatted, read_turns, unescape
 from clickcredit.llm.decontamination import common_subsequence, leaks
 from clickcredit.llm.language_model import likelihoods
 from clickcredit.llm.licences import licences
@@ -170,6 +170,18 @@ def test_chat_windows_read_back(spark):
     assert all(unescape(escape(t)) == t and "<|" not in escape(t) for t in tricky if t)
 
 
+def test_chat_windows_repeat_long_system_turns_within_the_budget(spark):
+    # Made-up turns: conversation 0 has a system turn of about 900 tokens, conversation 1 turns that fit only without history.
+    rows = [(0, 0, "system", "s" * 3600), *((0, k, ("assistant", "user")[k % 2], "t" * 200) for k in range(1, 9))]
+    rows += [(1, 0, "system", "Be brief."), *((1, k, ("assistant", "user")[k % 2], "t" * (900, 3900)[k % 2]) for k in range(1, 9))]
+    windows = formatted(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert len(windows) > 6
+    for window in windows:
+        turns = read_turns(window.text)
+        assert turns[0] == next((role, text) for conv, _, role, text in rows if conv == window.conv_id)
+        assert sum(-(-(len(role) + len(text)) // 4) + 4 for role, text in turns) <= 1024
+
+
 def test_main_text_without_surroundings(spark):
     page = (
         "<html><body><header>Site</header><ul class='menu'><li>Home</ul><div id=main><div class=post><h2>A &amp; B</h2>"
