@@ -18,14 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm.labelled import labelled_sample
 from clickcredit.llm.text_stats import text_stats
 from clickcredit.llm.words import Texts, pieces
 from clickcredit.sources.tables import table_path
 
 GRAM_BYTES = 4
 BUCKETS = 1 << 14
-TRUSTED_MOST = 20_000  # trusted documents that the target counts are taken from
 LEAST_RATIO = -0.4  # natural log per n-gram
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -57,9 +55,8 @@ def gram_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 
     Without trusted documents every ratio is zero, so only the plain counts decide.
     """
-    trusted = labelled_sample(labels.where("quality = 1"), "quality", TRUSTED_MOST).select(F.col("doc_id").alias("trusted_id"))
-    # At most TRUSTED_MOST ids are sent to the executors.
-    marked = documents.join(F.broadcast(trusted), F.col("doc_id") == F.col("trusted_id"), "left")
+    trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("trusted_id")).distinct()
+    marked = documents.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
     counts = marked.select("text", F.col("trusted_id").isNotNull().alias("trusted")).mapInArrow(_counts, "bucket long, corpus long, target long")
     # One row per bucket reaches the driver.
     rows = counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).orderBy("bucket").collect()

@@ -19,7 +19,7 @@ from clickcredit.llm.main_text import extracted, main_text
 from clickcredit.llm.mixing import mixed, targets
 from clickcredit.llm.near_copies import near_copies
 from clickcredit.llm.quality_classifier import scored
-from clickcredit.llm.quality_rules import judged
+from clickcredit.llm.quality_rules import gram_ratios, judged
 from clickcredit.llm.web_archives import arc_records
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -93,6 +93,11 @@ def test_quality_learned_and_ruled(docs, labels, texts):
     assert all(rules[k].kept for k in clean) and not any(rules[k].kept for k in junk)
 
 
+def test_quality_rules_count_every_trusted_document(spark):
+    rows = spark.range(20_500).selectExpr("id as doc_id", "concat('text ', id) as text", "1 as quality")
+    assert not gram_ratios(rows.select("doc_id", "text"), rows.select("doc_id", "quality")).any()
+
+
 def test_leaks_found_whole_and_reworded(spark, texts):
     rng = random.Random(9)
     passages = [prose(rng, n) for n in (16, 30, 55)]
