@@ -31,6 +31,15 @@ def whole_days_between(start, end) -> Column:
     return F.extract(F.lit("DAY"), _col(end) - _col(start)).cast("long")
 
 
+def elapsed_days(start, end) -> Column:
+    """Elapsed time from ``start`` to ``end`` in days, fractions included, independent of the time zone."""
+    gap = _col(end) - _col(start)
+    seconds = (
+        F.extract(F.lit("HOUR"), gap) * 3600 + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap).cast("double")
+    )
+    return F.extract(F.lit("DAY"), gap) + seconds / 86400
+
+
 def hour_start(ts) -> Column:
     """The timestamp truncated to its clock hour, staying TIMESTAMP_NTZ.
 

@@ -26,7 +26,7 @@ _POSITION_BITS = 33  # monotonically_increasing_id puts the partition index abov
 
 def number_rows(df: DataFrame, order, name: str = "row_no") -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based ``name`` column giving each row's position."""
-    sorted_rows = _sorted_with_positions(df, order)
+    sorted_rows = sorted_with_positions(df, order)
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
@@ -39,7 +39,7 @@ def number_rows(df: DataFrame, order, name: str = "row_no") -> DataFrame:
     ).orderBy(name)
 
 
-def _sorted_with_positions(df: DataFrame, order) -> DataFrame:
+def sorted_with_positions(df: DataFrame, order) -> DataFrame:
     """``df`` range-sorted by ``order``, saved, with each row's partition and position within it."""
     shared_dir(df.sparkSession)  # checkpoint() needs the shared checkpoint folder
     return (
@@ -59,7 +59,7 @@ def number_within_groups(
     ``order`` must start with ``group`` ascending, so that each group occupies
     a contiguous run of the sorted partitions.
     """
-    sorted_rows = _sorted_with_positions(df, order)
+    sorted_rows = sorted_with_positions(df, order)
     # One row per (partition, group): how many of the group's rows the partition holds and where they start.
     pieces = sorted_rows.groupBy("_part", group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_within").alias("_start")

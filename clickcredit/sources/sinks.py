@@ -35,15 +35,16 @@ def _csv_options() -> dict:
     }
 
 
-def write_csv_report(report: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv_report(report: DataFrame, path: str, single_file: bool = False, partition_by=()) -> str:
     """Write ``report`` as UTF-8 CSV with a header: NULL is an empty field, an empty string is ``""``.
 
     ``single_file`` writes one part file in the report's row order; use it only
     for bounded results such as top-k reports. Large reports are written in
-    parallel, one file per partition.
+    parallel, one file per partition. ``partition_by`` makes a folder of files for
+    each value of the columns named.
     """
     out = report.coalesce(1) if single_file else report
-    out.write.mode("overwrite").options(**_csv_options()).csv(path)
+    out.write.mode("overwrite").options(**_csv_options()).partitionBy(*partition_by).csv(path)
     return path
 
 

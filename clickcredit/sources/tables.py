@@ -130,6 +130,13 @@ def scan_ad_feeds(spark: SparkSession, data_dir: str, feeds=FEEDS) -> dict[str,
     return {feed: read_table(spark, table_path(data_dir, feed), TABLE_SCHEMAS[feed], feed) for feed in feeds}
 
 
+def scan_whole_tables(spark: SparkSession, data_dir: str, feeds=FEEDS) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Visits and spend feeds with all their columns, undeclared ones included, after the usual checks."""
+    scan_sessions(spark, data_dir)
+    scan_ad_feeds(spark, data_dir, feeds)
+    return spark.read.parquet(table_path(data_dir, "sessions")), {f: spark.read.parquet(table_path(data_dir, f)) for f in feeds}
+
+
 @dataclass(frozen=True)
 class Tables:
     """The four raw inputs of the attribution reports."""

@@ -13,21 +13,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.config import PAID_MEDIUMS
 from clickcredit.functions.dates import calendar_day, hour_start
+from clickcredit.functions.digests import row_digest
 from clickcredit.functions.predicates import is_paid
 from clickcredit.sources.sinks import write_table
 
 
-def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of a whole row: each value with its length before it, NULL as a bare dash."""
-    values = [F.col(c).cast("string") for c in df.columns]
-    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values]), 256))
-
-
 def dedup_visit_stream(sessions_stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Append each distinct visit row (NULLs compare equal) to ``out_path`` once; stop when caught up."""
     query = (

@@ -30,7 +30,8 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9)
+        # Sums of doubles depend on their order in the last digits.
+        return float(f"{value:.9g}") if abs(value) > 1 else round(value, 9)
     if isinstance(value, decimal.Decimal):
         return value.normalize()
     if isinstance(value, datetime.datetime):

@@ -12,7 +12,7 @@ import importlib
 import pytest
 from oracle import assert_matches_sql
 
-MODULES = ["core", "kpis", "audits", "traffic", "jobs", "streams", "assists"]
+MODULES = ["core", "kpis", "audits", "traffic", "jobs", "streams", "assists", "credit", "cohorts", "decisions", "exports"]
 # Day-by-day jobs replay every calendar day; they are checked on the small tables in test_incremental.
 SLOW = {"mart_daily_upsert", "rolling_mart_backfill"}
 ORDERED = {"last_paid_click_top", "campaign_daily_top", "top_campaign_days_by_roi", "campaign_daily_full"}
