@@ -39,11 +39,15 @@ def number_rows(df: DataFrame, order, name: str = "row_no") -> DataFrame:
     ).orderBy(name)
 
 
-def sorted_with_positions(df: DataFrame, order) -> DataFrame:
-    """``df`` range-sorted by ``order``, saved, with each row's partition and position within it."""
+def sorted_with_positions(df: DataFrame, order, keep=None) -> DataFrame:
+    """``df`` range-sorted by ``order``, saved, with each row's partition and position within it.
+
+    ``keep`` names the columns to save, all by default; those that only decide the order can be left out.
+    """
     shared_dir(df.sparkSession)  # checkpoint() needs the shared checkpoint folder
     return (
         df.orderBy(*order)
+        .select(*(keep or df.columns))
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_within", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS))
         .checkpoint(eager=True)

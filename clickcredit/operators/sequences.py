@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from clickcredit.operators.ordering import sorted_with_positions
 
 
-def sorted_rows(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """``df`` sorted by ``key``, then ``order``, in the form that the other functions take; ``key`` must not be NULL."""
-    return sorted_with_positions(df, [F.col(key).asc(), *order])
+def sorted_rows(df: DataFrame, key: str, order: list[Column], keep: list[str] | None = None) -> DataFrame:
+    """``df`` sorted by ``key``, then ``order``, in the form that the other functions take; ``key`` must not be NULL.
+
+    Only the columns in ``keep`` are saved, all if it is None.
+    """
+    return sorted_with_positions(df, [F.col(key).asc(), *order], keep)
 
 
 def with_running_totals(rows: DataFrame, key: str, totals: dict[str, Column], backwards: bool = False) -> DataFrame:
