@@ -72,8 +72,8 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def _cut(self, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of the runs without a gap, and the first run of each text."""
+    def cut(self, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of the runs of bytes that ``gap`` does not mark, and the first run of each text."""
         n = len(self.data)
         if not n:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(self) + 1, np.int64)
@@ -87,11 +87,11 @@ class Texts:
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words; words ``first[i]:first[i + 1]`` belong to text i."""
-        return self._cut(_SPACE[self.data])
+        return self.cut(_SPACE[self.data])
 
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same for non-empty lines, cut at each line feed."""
-        return self._cut(self.data == 10)
+        return self.cut(self.data == 10)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each piece ``starts[i]:ends[i]``."""
