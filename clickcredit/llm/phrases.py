@@ -35,7 +35,7 @@ FIRST = 2000  # phrases reported per language
 SCALE = 2_000_000
 COVERED = 80  # percent of a phrase's occurrences that a longer one must have to replace it
 MAP_BITS = 26  # the bitmap of frequent words and pairs takes 8 MB
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 3 << 20
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _GAP = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
