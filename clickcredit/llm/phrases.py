@@ -7,9 +7,9 @@ after vertical partitioning:
    A suffix is cut where a phrase can no longer be frequent: at a word or pair of
    neighbours that is rare in the whole corpus. A bitmap of fixed size tells; it may take a rare pair for a
    frequent one, which costs a longer suffix, never a wrong count.
-2. Suffixes are grouped by their first word. If a word opens more suffixes than one
-   group should hold, they are grouped by two words, then three, then four. So no group outgrows
-   a task, however common a word is.
+2. Suffixes are grouped by their first word. If a word is so common that its suffixes could fill
+   half a group, they are grouped by two words, and if such a pair is as common, by all their words. So no
+   group outgrows a task.
 3. Each group is sorted on its own. Suffixes with equal openings are then
    neighbours, the leaves below one node of the tree, and a phrase occurs as often as these leaves
    say in total.
@@ -35,7 +35,9 @@ FIRST = 2000  # phrases reported per language
 SCALE = 2_000_000
 COVERED = 80  # percent of a phrase's occurrences that a longer one must have to replace it
 MAP_BITS = 26  # the bitmap of frequent words and pairs takes 8 MB
+PLACE_BITS = 40  # of a hash, by which words and pairs are counted
 PIECE_BYTES = 3 << 20
+HELD_ROWS = 1_000_000  # suffixes that a task adds up before it passes them on
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _GAP = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
@@ -73,32 +75,40 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Word
             yield language, _Words(batch["text"].filter(pc.equal(languages.indices, code)), language)
 
 
-def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often words and pairs occur, by the first bits of their hash."""
     for _, words in _by_language(batches):
         found = np.concatenate([words.hashes, words.pairs()[words.follows[1 : len(words.hashes) + 1]]])
-        hashes, counts = np.unique(found, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int32))], ["hash", "n"])
+        places, counts = np.unique(found >> np.uint64(64 - PLACE_BITS), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int64)), pa.array(counts.astype(np.int32))], ["place", "n"])
 
 
-def _frequent(documents: DataFrame, least: int) -> np.ndarray:
-    """A bitmap, by the first bits of their hash, of the words and pairs that occur ``least`` times."""
-    counts = documents.mapInArrow(_hash_counts, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("hash", 64 - MAP_BITS) + 1  # Spark's bitmap functions count from 1
-    parts = (
-        counts.where(F.col("n") >= least)
-        .groupBy(F.bitmap_bucket_number(bit).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    )
-    bitmap = np.zeros((1 << MAP_BITS) // 8, np.uint8)
-    # The driver gets these 8 MB at most, whatever the size of the corpus.
-    for row in parts.toLocalIterator():
-        bitmap[(row.part - 1) * len(row.bits) : row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return bitmap
+class _Frequent:
+    """What the corpus says about words and pairs, in a size that does not follow the corpus.
 
+    ``bitmap`` marks those that occur ``least`` times. ``heavy`` has the few that occur more often than ``most``,
+    half an average group of suffixes.
+    """
+
+    def __init__(self, documents: DataFrame, least: int, groups: int):
+        counts = documents.mapInArrow(_place_counts, "place long, n int").groupBy("place").agg(F.sum("n").alias("n"))
+        counts = saved(counts.where(F.col("n") >= least), "phrases")
+        most = (counts.agg(F.sum("n")).first()[0] or 0) // (4 * groups)
+        # At most four for each group: none is counted in more than a word and two pairs.
+        heavy = counts.where(F.col("n") > most).select("place").toArrow()["place"].to_numpy()
+        self.heavy = np.sort(heavy).astype(np.uint64)
+        bit = F.shiftright("place", PLACE_BITS - MAP_BITS) + 1  # Spark's bitmap functions count from 1
+        parts = counts.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        self.bitmap = np.zeros((1 << MAP_BITS) // 8, np.uint8)
+        for row in parts.toLocalIterator():
+            self.bitmap[(row.part - 1) * len(row.bits) : row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+
+    def marked(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes >> np.uint64(64 - MAP_BITS)
+        return (self.bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
-def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - MAP_BITS)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    def is_heavy(self, hashes: np.ndarray) -> np.ndarray:
+        return np.isin(hashes >> np.uint64(64 - PLACE_BITS), self.heavy)
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -107,53 +117,54 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
 
 
-def _suffixes(bitmap: np.ndarray):
-    """A function that lists the distinct suffixes of each batch and, as an empty one, the number of all words."""
+def _suffixes(frequent: _Frequent):
+    """A function that lists the distinct suffixes of its texts and, as an empty one, the number of all words.
+
+    ``by`` tells by how many words a suffix is grouped: one, two after a heavy word, all after a heavy pair.
+    """
+
+    def of(language: str, words: _Words) -> pa.RecordBatch:
+        size = len(words.hashes)
+        hashes, pairs = np.append(words.hashes, np.zeros(LONGEST, np.uint64)), words.pairs()
+        on = np.zeros(size + LONGEST, bool)
+        on[:size] = words.follows[1 : size + 1] & frequent.marked(pairs)
+        at = np.flatnonzero(frequent.marked(words.hashes))
+        length, key, goes_on = np.ones(len(at), np.int64), hashes[at], np.ones(len(at), bool)
+        for k in range(1, LONGEST):
+            goes_on = goes_on & on[at + k - 1]
+            key = np.where(goes_on, mix(key, k) + hashes[at + k], key)
+            length += goes_on
+        _, which, counts = np.unique(key, return_index=True, return_counts=True)
+        at, length = at[which], length[which]
+        by = np.where(frequent.is_heavy(hashes[at]), np.where((length > 1) & frequent.is_heavy(pairs[at]), LONGEST, 2), 1)
+        # Each word of the suffix and one space after it.
+        own = _spread(at, length)
+        sizes = words.ends[own] - words.starts[own] + 1
+        text = words.data[np.minimum(_spread(words.starts[own], sizes), max(0, len(words.data) - 1))]
+        closes = np.concatenate(([0], np.cumsum(sizes)))
+        text[closes[1:] - 1] = 0x20
+        bounds = np.concatenate(([0], closes[np.cumsum(length)], closes[-1:])).astype(np.int32)
+        suffixes = pa.StringArray.from_buffers(len(at) + 1, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(text)))
+        columns = [pa.repeat(language, len(at) + 1), suffixes, pa.array(np.append(by, 1).astype(np.int32)), pa.array(np.append(counts, size))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "suffix", "by", "n"])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for language, words in _by_language(batches):
-            size = len(words.hashes)
-            hashes = np.append(words.hashes, np.zeros(LONGEST, np.uint64))
-            on = np.zeros(size + LONGEST, bool)
-            on[:size] = words.follows[1 : size + 1] & _marked(bitmap, words.pairs())
-            at = np.flatnonzero(_marked(bitmap, words.hashes))
-            length, key, goes_on = np.ones(len(at), np.int64), hashes[at], np.ones(len(at), bool)
-            for k in range(1, LONGEST):
-                goes_on = goes_on & on[at + k - 1]
-                key = np.where(goes_on, mix(key, k) + hashes[at + k], key)
-                length += goes_on
-            _, which, counts = np.unique(key, return_index=True, return_counts=True)
-            # Each word of the suffix and one space after it.
-            own = _spread(at[which], length[which])
-            sizes = words.ends[own] - words.starts[own] + 1
-            text = words.data[np.minimum(_spread(words.starts[own], sizes), max(0, len(words.data) - 1))]
-            closes = np.concatenate(([0], np.cumsum(sizes)))
-            text[closes[1:] - 1] = 0x20
-            bounds = np.concatenate(([0], closes[np.cumsum(length[which])], closes[-1:])).astype(np.int64)
-            suffixes = pa.LargeStringArray.from_buffers(len(which) + 1, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(text)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(language, len(which) + 1), suffixes.cast(pa.string()), pa.array(np.append(counts, size))], ["lang", "suffix", "n"]
-            )
+            held.append(of(language, words))
+            rows += held[-1].num_rows
+            if rows > HELD_ROWS:
+                yield from _added_up(held)
+                held, rows = [], 0
+        if held:
+            yield from _added_up(held)
 
     return listed
 
 
-def _grouped(suffixes: DataFrame, groups: int) -> DataFrame:
-    """``suffixes`` with ``opening``, the words by which each is grouped, and ``by``, how many these are.
-
-    Openings that hold more than their share of a group are split by one more word. There
-    are few of them: a word or two for each group at most, so they can be broadcast.
-    """
-    most = max(1, suffixes.count() // (2 * groups))
-    found = suffixes.withColumns({"by": F.lit(1), "opening": F.substring_index("suffix", " ", 1)})
-    for by in range(2, LONGEST + 1):
-        heavy = found.where(F.col("by") == by - 1).groupBy("lang", "opening").count().where(F.col("count") > most)
-        heavy = saved(heavy.select("lang", "opening", F.lit(by).alias("more")), "phrases")
-        found = found.join(F.broadcast(heavy), ["lang", "opening"], "left").select(
-            "lang", "suffix", "n", F.coalesce("more", "by").alias("by"),
-            F.when(F.col("more").isNotNull(), F.substring_index("suffix", " ", by)).otherwise(F.col("opening")).alias("opening"),
-        )
-    return found
+def _added_up(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    sums = pa.Table.from_batches(batches).group_by(["lang", "suffix", "by"], use_threads=False).aggregate([("n", "sum")])
+    return sums.select(["lang", "suffix", "by", "n_sum"]).rename_columns(["lang", "suffix", "by", "n"]).to_batches(1 << 16)
 
 
 def _nodes(least: int):
@@ -170,6 +181,8 @@ def _nodes(least: int):
             spaces = np.flatnonzero(texts.data == 0x20)
             first = np.searchsorted(spaces, texts.bounds)
             found = []
+            for row in np.flatnonzero(np.diff(first) == 0).tolist():
+                found.append((names[codes[row]], "", 0, int(counts[row])))
             for depth in range(1, LONGEST + 1):
                 rows = np.flatnonzero(np.diff(first) >= depth)
                 if not len(rows):
@@ -195,15 +208,15 @@ def _nodes(least: int):
 def phrase_counts(documents: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, words, a`` of all phrases of one to four words with ``a >= least`` occurrences, and ``lang, n``, the words of each language."""
     documents = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    suffixes = documents.mapInArrow(_suffixes(_frequent(documents, least)), "lang string, suffix string, n long")
-    suffixes = saved(suffixes, "phrases")
-    totals = suffixes.where("suffix = ''").groupBy("lang").agg(F.sum("n").alias("n"))
     groups = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = _grouped(suffixes.where("suffix <> ''"), groups).repartition(groups, "lang", "opening")
-    nodes = grouped.select("lang", "suffix", "n", "by").sortWithinPartitions("lang", "suffix")
+    frequent = _Frequent(documents, least, groups)
+    suffixes = documents.mapInArrow(_suffixes(frequent), "lang string, suffix string, by int, n long")
+    # The empty suffixes, which hold the number of words, form a group like any other.
+    nodes = suffixes.repartition(groups, "lang", F.expr("substring_index(suffix, ' ', by)")).sortWithinPartitions("lang", "suffix")
     nodes = nodes.mapInArrow(_nodes(least), "lang string, phrase string, words int, a long")
-    counts = nodes.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
-    return saved(counts, "phrases"), totals
+    counts = nodes.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where((F.col("a") >= least) | (F.col("words") == 0))
+    counts = saved(counts, "phrases")
+    return counts.where("words > 0"), counts.where("words = 0").select("lang", F.col("a").alias("n"))
 
 
 def collocations(documents: DataFrame, least: int = LEAST, first: int = FIRST) -> DataFrame:

@@ -62,5 +62,11 @@ def test_no_phrases(spark, rows):
 def test_unseen_pairs_taken_for_frequent_ones_change_nothing(spark, monkeypatch):
     documents = spark.createDataFrame(made_up(2), DOCS)
     exact = sorted(map(tuple, phrases.collocations(documents).collect()))
-    monkeypatch.setattr(phrases, "_frequent", lambda *_: phrases.np.full((1 << phrases.MAP_BITS) // 8, 255, phrases.np.uint8))
+    found = phrases._Frequent.__init__
+
+    def everything(self, *args):
+        found(self, *args)
+        self.bitmap |= 255
+
+    monkeypatch.setattr(phrases._Frequent, "__init__", everything)
     assert sorted(map(tuple, phrases.collocations(documents).collect())) == exact
