@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from clickcredit.llm.store import saved
 
 
+def _state(edges: DataFrame) -> tuple:
+    """The number of edges and a checksum that no order changes."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
+
+
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``root`` (the smallest node reachable) for every node of an edge.
 
@@ -19,8 +24,8 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """
     edges = edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"), F.col(a).alias("a"), F.col(b).alias("b"))
     edges = saved(edges.where("a is not null and b is not null and hi <> lo").select("hi", "lo").distinct(), "components")
-    before = None
-    while True:
+    before = _state(edges)
+    while before[0]:
         both = edges.union(edges.select("lo", "hi")).toDF("u", "v")
         nearest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         # Every larger neighbour of u is tied to the smallest node known around u.
@@ -33,9 +38,19 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
             .distinct(),
             "components",
         )
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        state = _state(edges)
         if state == before:
             break
         before = state
     roots = edges.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
     return roots.union(edges.select(F.col("lo"), F.col("lo"))).distinct()
+
+
+def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (``node``, ``root``) after further ``links`` (``a``, ``b``) between its nodes.
+
+    Only the components that the links connect are searched, each as a single node.
+    """
+    ends = links.join(roots.toDF("a", "a_root"), "a").join(roots.toDF("b", "b_root"), "b")
+    moved = saved(components(ends, "a_root", "b_root").toDF("root", "new_root"), "components")
+    return saved(roots.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")), "components")

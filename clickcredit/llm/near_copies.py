@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm.components import components
+from clickcredit.llm.components import components, joined
 from clickcredit.llm.store import saved
 from clickcredit.llm.words import Texts, mix, pieces, shingle_sets
 from clickcredit.sources.tables import table_path
@@ -222,32 +222,35 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     pairs = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     pairs = saved(_close(pairs, nodes), "near_copies")
-    links = saved(_verified(pairs, _sets(documents, one, pairs)), "near_copies")
-    roots = components(links, "a", "b")
+    links = _verified(pairs, _sets(documents, one, pairs))
+    roots = nodes.select("node").join(components(links, "a", "b"), "node", "left")
+    roots = saved(roots.select("node", F.coalesce("root", "node").alias("root")), "near_copies")
 
     # Buckets whose members are still in several components: small ones pair their members, large ones go by blocks,
     # first with the likeliest partner of each member, then with all that are still apart.
-    seen = pairs
+    seen, placed = pairs, None
     for step in ("small", "likely", "all"):
-        placed = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        apart = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("size"))
-        few = F.col("size") <= FEW
-        apart = apart.where("x < y and size > 2").where(few if step == "small" else ~few)
-        placed = placed.join(apart.select("key", "size"), "key")
+        if placed is None:
+            placed = members.select("key", "node").join(roots, "node")
+            buckets = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("size"))
+            placed = saved(placed.join(buckets.where("x < y and size > 2").select("key", "size"), "key"), "near_copies")
         if step == "small":
-            other = placed.select("key", F.col("node").alias("b"), F.col("root").alias("b_root"))
-            more = placed.withColumnRenamed("node", "a").join(other, "key").where("a < b and root <> b_root")
+            few = placed.where(F.col("size") <= FEW)
+            other = few.select("key", F.col("node").alias("b"), F.col("root").alias("b_root"))
+            more = few.withColumnRenamed("node", "a").join(other, "key").where("a < b and root <> b_root")
             more = _close(more.select("a", "b").distinct().join(seen, ["a", "b"], "left_anti"), nodes)
         else:
-            more = _apart_in_blocks(placed.join(nodes, "node"), step == "all").join(seen, ["a", "b"], "left_anti")
+            large = placed.where(F.col("size") > FEW)
+            if large.isEmpty():
+                break
+            more = _apart_in_blocks(large.join(nodes, "node"), step == "all").join(seen, ["a", "b"], "left_anti")
         more = saved(more, "near_copies")
         if more.isEmpty():
             continue
         seen = seen.union(more)
-        more = saved(_verified(more, _sets(documents, one, more)), "near_copies")
-        if not more.isEmpty():
-            links = links.union(more)
-            roots = components(links, "a", "b")
+        links = saved(_verified(more, _sets(documents, one, more)), "near_copies")
+        if not links.isEmpty():
+            roots, placed = joined(roots, links), None
 
     named = ids.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

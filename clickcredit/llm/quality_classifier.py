@@ -82,6 +82,17 @@ def scored(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
 
 
+def accepted(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that :func:`scored` predicts to be good, each by its own text, with all their columns."""
+    model = train(documents.select("doc_id", "text"), labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            yield batch.filter(pa.array(model.scores(features(Texts(batch["text"]))) >= ACCEPTED))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of the whole ``documents`` table."""
     return scored(*(spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "labels")))

@@ -42,12 +42,19 @@ def _buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((2, BUCKETS), np.int64)
+    total = np.zeros(BUCKETS, np.int64)
     for batch in pieces(batches, "text"):
-        for k, rows in enumerate((batch, batch.filter(batch["trusted"]))):
-            found, inside = _buckets(Texts(rows["text"]))
-            total[k] += np.bincount(found[inside], minlength=BUCKETS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total[0]), pa.array(total[1])], ["bucket", "corpus", "target"])
+        found, inside = _buckets(Texts(batch["text"]))
+        total += np.bincount(found[inside], minlength=BUCKETS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total)], ["bucket", "n"])
+
+
+def gram_counts(texts: DataFrame) -> np.ndarray:
+    """How often each n-gram bucket occurs in ``texts`` (``text``). One row per bucket reaches the driver."""
+    found = np.zeros(BUCKETS)
+    for row in texts.select("text").mapInArrow(_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        found[row.bucket] = row.n
+    return found
 
 
 def gram_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -55,19 +62,26 @@ def gram_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 
     Without trusted documents every ratio is zero, so only the plain counts decide.
     """
-    trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("trusted_id")).distinct()
-    marked = documents.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-    counts = marked.select("text", F.col("trusted_id").isNotNull().alias("trusted")).mapInArrow(_counts, "bucket long, corpus long, target long")
-    # One row per bucket reaches the driver.
-    rows = counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).orderBy("bucket").collect()
-    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for row in rows:
-        corpus[row.bucket], target[row.bucket] = row.corpus, row.target
+    # Ids are hashed within their partition, so texts are shuffled once at any size, but never sorted.
+    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").hint("shuffle_hash")
+    corpus, target = gram_counts(documents), gram_counts(documents.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
     if not target.any():
         return np.zeros(BUCKETS)
     return np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((corpus + 1) / (corpus.sum() + BUCKETS))
 
 
+def _verdicts(texts: Texts, ratios: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: its counts, whether these fail, the mean log ratio, and the number of n-grams behind it."""
+    stats = text_stats(texts)
+    found, inside = _buckets(texts)
+    sums = np.concatenate(([0.0], np.cumsum(np.where(inside, ratios[found], 0.0))))
+    at = np.minimum(texts.bounds, len(found))
+    grams = np.diff(texts.bounds) - GRAM_BYTES + 1
+    words, repeated = stats["n_words"], stats["n_repeat_words"]
+    failed = (words < 10) | (100 * repeated > 20 * words)
+    return stats, failed, np.diff(sums[at]) / np.maximum(grams, 1), grams
+
+
 def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``documents`` (``doc_id``, ``text``) its counts and whether to keep it.
 
@@ -81,15 +95,7 @@ def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            texts = Texts(batch["text"])
-            stats = text_stats(texts)
-            found, inside = _buckets(texts)
-            sums = np.concatenate(([0.0], np.cumsum(np.where(inside, ratios[found], 0.0))))
-            at = np.minimum(texts.bounds, len(found))
-            grams = np.diff(texts.bounds) - GRAM_BYTES + 1
-            ratio = np.diff(sums[at]) / np.maximum(grams, 1)
-            words, repeated = stats["n_words"], stats["n_repeat_words"]
-            failed = (words < 10) | (100 * repeated > 20 * words)
+            stats, failed, ratio, grams = _verdicts(Texts(batch["text"]), ratios)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -105,6 +111,18 @@ def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.mapInArrow(judge, f"doc_id long, {counts}, base_failed boolean, kept boolean, ratio double")
 
 
+def passing(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that :func:`judged` keeps, each judged by its own text, with all their columns."""
+    ratios = gram_ratios(documents, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            _, failed, ratio, _ = _verdicts(Texts(batch["text"]), ratios)
+            yield batch.filter(pa.array(~failed & (ratio >= LEAST_RATIO)))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
