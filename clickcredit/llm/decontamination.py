@@ -9,6 +9,7 @@
 3. *Proof.* The longest common subsequence of the window's and the passage's words
    must hold most of the passage, and most of its last words, where a question's
    answer stands. Inserted, dropped and replaced words don't break a subsequence.
+   A few words occur in that way by chance, so short passages must be found unbroken.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ DIRECTIONS = 96
 BLOCK_WORDS = 16
 COSINE, WEIGHT = 0.55, 0.5
 PASSAGE_SHARE, ANSWER_SHARE = 0.6, 0.5
+SHORT = 12  # passages with fewer words must be found word for word
+TELLING = 8  # a passage with fewer words is no reason to drop a document: a term or a name is no leak
 COMMON = 0.002  # words that make up a larger share of the corpus tell passages apart badly
 _SLICES = 32
 
@@ -168,6 +171,10 @@ def _search(texts: Texts, passages: _Passages) -> Iterator[tuple[int, int, float
             words = passages.words[k]
             a = first[i] + (at - begin[i]) * BLOCK_WORDS
             window = hashes[a : min(a + size * BLOCK_WORDS, first[i + 1])].tolist()
+            if len(words) < SHORT:
+                if any(window[j : j + len(words)] == words for j, word in enumerate(window) if word == words[0]):
+                    proven[i, k] = 1.0
+                continue
             share = common_subsequence(words, window) / len(words)
             answer = words[-max(3, len(words) // 5) :]
             if share >= PASSAGE_SHARE and common_subsequence(answer, window) >= ANSWER_SHARE * len(answer):
@@ -175,20 +182,27 @@ def _search(texts: Texts, passages: _Passages) -> Iterator[tuple[int, int, float
         yield from ((i, k, share) for (i, k), share in proven.items())
 
 
+def _sought(documents: DataFrame, benchmark: DataFrame):
+    """The benchmark's passages, ready to be searched for, as a broadcast variable."""
+    weights = word_weights(documents)
+    space = latent_space(benchmark, weights)
+    items = benchmark.orderBy("item_id", "text").toArrow()
+    return documents.sparkSession.sparkContext.broadcast(
+        _Passages(items["item_id"].to_pylist(), items["text"].combine_chunks(), space, weights)
+    )
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, share`` for each benchmark passage (``item_id``, ``text``) that a document holds.
 
     ``share`` is the part of the passage's words found in order in one window.
+    Passages of fewer than ``SHORT`` words only count where they stand word for word.
     NULL and blank texts hold nothing and are held by nothing. Repeated documents
     and passages are all reported; rows without an id are too, with a NULL one.
     Other columns are ignored.
     """
     documents, benchmark = documents.select("doc_id", "text"), benchmark.select("item_id", "text")
-    weights = word_weights(documents)
-    space = latent_space(benchmark, weights)
-    items = benchmark.orderBy("item_id", "text").toArrow()
-    context = documents.sparkSession.sparkContext
-    passages = context.broadcast(_Passages(items["item_id"].to_pylist(), items["text"].combine_chunks(), space, weights))
+    passages = _sought(documents, benchmark)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -205,6 +219,20 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return documents.mapInArrow(search, "doc_id long, item_id long, share double")
 
 
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that hold no passage of ``TELLING`` words or more, with all their columns."""
+    passages = _sought(documents.select("text"), benchmark.select("item_id", "text"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            clean = np.ones(batch.num_rows, bool)
+            for i, k, _ in _search(Texts(batch["text"], lower=True), passages.value):
+                clean[i] &= len(passages.value.words[k]) < TELLING
+            yield batch.filter(pa.array(clean))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in the whole ``documents`` table."""
     return leaks(*(spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "benchmark")))
