@@ -3,6 +3,12 @@
 Each stage is a function of (spark, docs, data_dir) over documents that the stage
 before kept. :func:`run` stores every stage's result in the cluster's shared folder
 before the next one reads it.
+
+Every row is a document of its own, whatever its ``doc_id``: rows without one are filtered
+like any other, and of repeated rows one stays. The first, second and fourth stage judge each row by
+its text where it lies, without a join. The other two number the rows first. NULL and blank texts
+fail the quality rules. Columns beyond ``doc_id``, ``text`` and ``source`` pass through; an empty
+table gives an empty one.
 """
 
 from __future__ import annotations
@@ -10,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm.decontamination import leaks
+from clickcredit.llm.decontamination import without_leaks
 from clickcredit.llm.mixing import mixed
 from clickcredit.llm.near_copies import near_copies
-from clickcredit.llm.quality_classifier import scored
-from clickcredit.llm.quality_rules import judged
+from clickcredit.llm.quality_classifier import accepted
+from clickcredit.llm.quality_rules import passing
 from clickcredit.llm.store import saved
 from clickcredit.sources.tables import table_path
 
@@ -23,36 +29,42 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a number, ``row``, that stays the same however often it is read."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "corpus_pipeline/rows")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return _without(docs, scored(docs, _table(spark, data_dir, "labels")).where("predicted = 0"))
+    return accepted(docs, _table(spark, data_dir, "labels"))
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, judged(docs, _table(spark, data_dir, "labels")).where("not kept"))
+    return passing(docs, _table(spark, data_dir, "labels"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-copies."""
-    return _without(docs, near_copies(docs).where("component_id < doc_id"))
+    """One document, the first, of each group of near-copies."""
+    rows = _numbered(docs)
+    groups = near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    copies = groups.where("component_id < doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return _without(docs, leaks(docs, _table(spark, data_dir, "benchmark")))
+    return without_leaks(docs, _table(spark, data_dir, "benchmark"))
 
 
 def weighed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: documents with ``copies``, how often each is taken, and the sizes behind it."""
-    found = mixed(docs).where("taken > 0").withColumn("copies", (F.col("taken") / F.col("size")).cast("long"))
-    return docs.join(found.dropDuplicates(["doc_id"]), "doc_id").select(
-        *docs.columns, "size", "source_size", "target", "taken", "copies"
+    rows = _numbered(docs)
+    found = mixed(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source")).where("taken > 0")
+    found = found.select(
+        F.col("doc_id").alias("row"), "size", "source_size", "target", "taken", (F.col("taken") / F.col("size")).cast("long").alias("copies")
     )
+    return rows.join(found, "row").select("doc.*", "size", "source_size", "target", "taken", "copies")
 
 
 STAGES = [
