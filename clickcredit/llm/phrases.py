@@ -36,8 +36,8 @@ SCALE = 2_000_000
 COVERED = 80  # percent of a phrase's occurrences that a longer one must have to replace it
 MAP_BITS = 26  # the bitmap of frequent words and pairs takes 8 MB
 PLACE_BITS = 40  # of a hash, by which words and pairs are counted
-PIECE_BYTES = 3 << 20
-HELD_ROWS = 1_000_000  # suffixes that a task adds up before it passes them on
+COUNT_BYTES, SUFFIX_BYTES = 2_000_000, 1_000_000  # of text that a task looks at together
+HELD_ROWS = 300_000  # suffixes that a task adds up before it passes them on
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _GAP = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
@@ -68,8 +68,8 @@ def hash_of(text: str) -> int:
     return int(data.hashes(np.zeros(1, np.int64), np.array([len(data.data)]))[0]) if text else 0
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
-    for batch in pieces(batches, "text", PIECE_BYTES):
+def _by_language(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[tuple[str, _Words]]:
+    for batch in pieces(batches, "text", most_bytes):
         languages = batch["lang"].dictionary_encode()
         for code, language in enumerate(languages.dictionary.to_pylist()):
             yield language, _Words(batch["text"].filter(pc.equal(languages.indices, code)), language)
@@ -77,7 +77,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Word
 
 def _place_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often words and pairs occur, by the first bits of their hash."""
-    for _, words in _by_language(batches):
+    for _, words in _by_language(batches, COUNT_BYTES):
         found = np.concatenate([words.hashes, words.pairs()[words.follows[1 : len(words.hashes) + 1]]])
         places, counts = np.unique(found >> np.uint64(64 - PLACE_BITS), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int64)), pa.array(counts.astype(np.int32))], ["place", "n"])
@@ -150,7 +150,7 @@ def _suffixes(frequent: _Frequent):
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
-        for language, words in _by_language(batches):
+        for language, words in _by_language(batches, SUFFIX_BYTES):
             held.append(of(language, words))
             rows += held[-1].num_rows
             if rows > HELD_ROWS:
