@@ -23,7 +23,7 @@ from clickcredit.llm.words import pieces
 from clickcredit.sources.tables import table_path
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*+>.*?(?:</\1\b[^>]*+>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z][^>]*+>|<[!?/][^>]*+>",
@@ -41,7 +41,7 @@ _CLOSES = {tag: ("p",) for tag in _BLOCKS - {"li", "dd", "dt", "td", "th", "tr",
 }
 _SCOPES = frozenset("table td th ul ol dl article section div aside nav form body main blockquote".split())
 _NEVER = frozenset("aside button dialog footer form head header nav".split())
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _UNWANTED = re.compile(
     r"(?:^|\s)(?:(?:site|page|main|top|primary|secondary|left|right|social|cookie)[_-])?(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|banner|promo(?:tion)?|comments?|disqus|respond|"
     r"replies|sidebar|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|header|masthead|footer|foot|cookies?|"
@@ -51,9 +51,21 @@ _UNWANTED = re.compile(
     re.I,
 )
 _COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies)(?:[_-](?:area|list|section|box|container|wrapper))?(?=$|\s)", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+# Whole attributes, so that no word inside another attribute's value hides anything.
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_MAY_HIDE = re.compile(r"hidden|none", re.I)
 _PASSING = frozenset("li ul ol dl dt dd table caption thead tbody tfoot tr blockquote figure section".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ANCHORED = _HEADINGS | {"section"}
+
+
+def _hides(attributes: str) -> bool:
+    """Whether an element with these attributes is not shown."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)}
+    styled = "display:none" in "".join(values.get("style", "").split())
+    return "hidden" in values or values.get("aria-hidden") == "true" or styled
 
 
 class _Page:
@@ -116,14 +128,18 @@ class _Page:
             self._words.append(" ")
         if tag in _VOID:
             return
-        names = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)) if attributes else ""
+        found = [(kind.lower(), value.strip("\"'")) for kind, value in _NAMES.findall(attributes)] if attributes else []
+        names = " ".join(value for _, value in found)
+        # The id of a heading or section is an anchor for links to it and says nothing of its role on the page.
+        roles = " ".join(value for kind, value in found if kind != "id") if tag in _ANCHORED else names
         above = self._open[-1]
         self.tags.append(tag)
         self.parents.append(above)
         named = tag not in ("html", "body", "article", "main") and bool(names)
-        self.unwanted.append(tag in _NEVER or named and bool(_UNWANTED.search(names)))
-        self.comments.append(named and bool(_COMMENTS.search(names)))
-        self.hidden.append(self.hidden[above] or bool(attributes and _HIDDEN.search(attributes)))
+        comments = named and tag not in _HEADINGS and bool(_COMMENTS.search(names))
+        self.unwanted.append(tag in _NEVER or comments or named and bool(_UNWANTED.search(roles)))
+        self.comments.append(comments)
+        self.hidden.append(self.hidden[above] or bool(attributes) and _hides(attributes))
         self._open.append(len(self.tags) - 1)
         self._links += tag == "a"
 

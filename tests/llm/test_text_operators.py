@@ -211,6 +211,18 @@ def test_main_text_inside_wrappers_named_like_surroundings():
     assert main_text(f"<body><div>{article}</div>{comments}</body>") == text
 
 
+def test_main_text_keeps_anchored_parts_and_reads_attributes_whole():
+    body = "<p>A long paragraph, with a comma, that is the article's text and goes on for a while.</p>"
+    text = "A long paragraph, with a comma, that is the article's text and goes on for a while."
+    for heading in ('<h2 id="search">Search</h2>', '<h2 id="login"><svg class="i"/>Search</h2>', '<section id="search"><h2>Search</h2></section>'):
+        assert main_text(f"<body><article>{heading}{body}</article></body>") == f"Search\n{text}"
+    for shown in ('data-title="The hidden cost of x"', "data-style='display: none'", 'title="none hidden"'):
+        assert main_text(f"<body><article {shown}>{body}</article></body>") == text
+    for gone in ("hidden", 'hidden=""', 'style="color: red; display : none"', "aria-hidden=true"):
+        assert main_text(f"<body><article>{body}<div {gone}><p>Not shown, not part of it.</p></div></article></body>") == text
+    assert main_text(f'<body><article>{body}</article><section id="comments"><p>First, nice!</p></section></body>') == text
+
+
 def test_main_text_keeps_short_parts_beside_long_ones():
     items = [f"Item {k}, with some words, that are not, so few" for k in range(9)]
     page = "<body><div><p>Short start.</p><ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul><p>Short end.</p></div></body>"
