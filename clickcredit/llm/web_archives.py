@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -76,12 +77,13 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         at = end + 1 + len(body)
 
 
+_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+
+
 def _split_http(body: bytes) -> tuple[bytes, bytes]:
-    for gap in (b"\r\n\r\n", b"\n\n"):
-        head, found, payload = body.partition(gap)
-        if found:
-            return head + gap, payload
-    return b"", body
+    """The header lines with the first blank line, however lines end, and what follows."""
+    gap = _BLANK_LINE.search(body)
+    return (body[: gap.end()], body[gap.end() :]) if gap else (b"", body)
 
 
 def _parse_arc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
