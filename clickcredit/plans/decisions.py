@@ -3,6 +3,8 @@
 * ``spend_response_model``: leads a day per extra rouble of daily spend, by least squares.
 * ``campaign_anomaly_alerts``: campaign-days far off their own recent level.
 * ``creative_conversion_test``: each ad creative against the rest of its campaign.
+* ``campaign_profit_verdict``: campaigns that surely earn or lose money, and those with too few sales to tell.
+* ``lead_arrival_curve``: the chance of a lead within so many days of the first click.
 
 Raw rows are only summed, per day or per campaign. Sums of squares are exact
 integers, so a comparison with a threshold never depends on rounding.
@@ -17,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcredit.config import AD_PLATFORMS, PAID_MEDIUMS
-from clickcredit.functions.dates import calendar_day
-from clickcredit.functions.predicates import is_paid
+from clickcredit.functions.dates import calendar_day, whole_days_between
+from clickcredit.functions.predicates import is_paid, is_platform
 from clickcredit.operators import attribution
-from clickcredit.operators.funnel import UTM
+from clickcredit.operators.funnel import UTM, build_mart
 from clickcredit.sources.tables import load_tables, scan_ad_feeds, scan_leads, scan_sessions
 
 SPEND_DAYS = 7  # daily spend is smoothed over so many days
@@ -187,6 +189,42 @@ def creative_conversion_test_of(attributed: DataFrame) -> DataFrame:
     )
 
 
+def campaign_profit_verdict_of(attributed: DataFrame, mart: DataFrame) -> DataFrame:
+    """Profit of each campaign with ad cost, against what chance alone may do to it.
+
+    A visitor is worth the amount of their credited lead. The margin is that of a sum of as many
+    visitors, drawn from all campaigns, that 95 of 100 such sums keep.
+    """
+    worth = attributed.where(F.col("visitor_id").isNotNull()).withColumn("worth", F.coalesce("amount", F.lit(0)))
+    spread = F.broadcast(worth.agg(F.stddev_samp("worth").alias("spread")))  # one row
+    costs = mart.groupBy(*UTM).agg(F.sum("total_cost").alias("total_cost")).where("total_cost > 0")
+    sums = worth.groupBy(*UTM).agg(F.count(F.lit(1)).alias("visitors"), F.sum("worth").alias("revenue"))
+    # Tags with a NULL have no cost, so they need no match.
+    found = sums.join(costs, list(UTM)).crossJoin(spread).withColumns(
+        {"profit": F.col("revenue") - F.col("total_cost"), "margin": CLEAR_Z * F.col("spread") * F.sqrt("visitors")}
+    )
+    verdict = F.when(F.col("profit") > F.col("margin"), "gain").when(F.col("profit") < -F.col("margin"), "loss").otherwise("unclear")
+    return found.select(*UTM, "visitors", "revenue", "total_cost", "profit", "margin", verdict.alias("verdict"))
+
+
+def lead_arrival_curve_of(first_clicks: DataFrame, leads: DataFrame, platforms=AD_PLATFORMS) -> DataFrame:
+    """Share of visitors who have become a lead by each number of days after their first paid click.
+
+    Visitors without a lead count for as long as they could be watched, up to the latest lead of all.
+    """
+    latest = F.broadcast(leads.agg(F.max("created_at").alias("latest")))  # one row
+    visitors = first_clicks.where(F.col("visitor_id").isNotNull() & is_platform("utm_source", platforms)).crossJoin(latest)
+    until = F.coalesce("created_at", "latest")
+    watched = visitors.where(until >= F.col("visit_date")).groupBy("utm_source", whole_days_between("visit_date", until).alias("days"))
+    # One row per platform and day from here on.
+    daily = watched.agg(F.count("created_at").alias("new_leads"), F.count(F.lit(1)).alias("watched"))
+    longer = Window.partitionBy("utm_source").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("utm_source").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    daily = daily.withColumn("at_risk", F.sum("watched").over(longer)).where("new_leads > 0")
+    none_yet = F.product(1 - F.col("new_leads") / F.col("at_risk")).over(so_far)
+    return daily.select("utm_source", "days", "at_risk", "new_leads", (1 - none_yet).alias("lead_share"))
+
+
 def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more leads a day each extra rouble of daily spend brings, per ad platform."""
     return spend_response_model_of(scan_leads(spark, data_dir), scan_ad_feeds(spark, data_dir).values())
@@ -204,3 +242,16 @@ def creative_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return creative_conversion_test_of(
         attribution.last_paid_click(sessions, leads, keep=("content",), extra_tiebreak=("content",))
     )
+
+
+def campaign_profit_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which campaigns surely earn back their ad cost, which surely lose money, and which are open."""
+    t = load_tables(spark, data_dir)
+    attributed = attribution.last_paid_click(t.sessions, t.leads)
+    return campaign_profit_verdict_of(attributed, build_mart(attributed, t.feed_list))
+
+
+def lead_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a visitor becomes a lead within so many days of their first paid click, per ad platform."""
+    sessions, leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)
+    return lead_arrival_curve_of(attribution.first_paid_click(sessions, leads), leads)

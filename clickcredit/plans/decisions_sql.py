@@ -1,6 +1,13 @@
 """Reference SQL (DuckDB dialect) for :mod:`clickcredit.plans.decisions`."""
 
-from clickcredit.plans.core_sql import PAID_LIST, last_paid_click_cte_keeping, with_ctes
+from clickcredit.plans.core_sql import (
+    ATTRIBUTE_LAST_PAID_CLICK_SQL,
+    PAID_LIST,
+    PLATFORM_LIST,
+    last_paid_click_cte_keeping,
+    with_ctes,
+)
+from clickcredit.plans.kpis_sql import CAMPAIGN_KPIS_SQL, FIRST_PAID_CLICK_ATTRIBUTION_SQL
 
 # Compares every day of the full campaign calendar with the fourteen days before it, in whole numbers.
 CAMPAIGN_ANOMALY_ALERTS_SQL = f"""
@@ -49,7 +56,36 @@ SELECT utm_source, utm_medium, utm_campaign, content, visitors, leads, other_vis
             WHEN z > 1.96 THEN 'better' WHEN z < -1.96 THEN 'worse' ELSE 'unclear' END AS verdict
 FROM tested"""
 
+CAMPAIGN_PROFIT_VERDICT_SQL = f"""
+WITH worth AS (
+    SELECT utm_source, utm_medium, utm_campaign, coalesce(amount, 0) AS worth
+    FROM ({ATTRIBUTE_LAST_PAID_CLICK_SQL}) WHERE visitor_id IS NOT NULL
+), campaign AS (
+    SELECT utm_source, utm_medium, utm_campaign, count(*) AS visitors, CAST(sum(worth) AS BIGINT) AS revenue FROM worth GROUP BY ALL
+), judged AS (
+    SELECT c.*, k.total_cost, c.revenue - k.total_cost AS profit,
+           1.96 * (SELECT stddev_samp(worth) FROM worth) * sqrt(visitors) AS margin
+    FROM campaign c JOIN ({CAMPAIGN_KPIS_SQL}) k USING (utm_source, utm_medium, utm_campaign) WHERE k.total_cost > 0
+)
+SELECT *, CASE WHEN profit > margin THEN 'gain' WHEN profit < -margin THEN 'loss' ELSE 'unclear' END AS verdict FROM judged"""
+
+LEAD_ARRIVAL_CURVE_SQL = f"""
+WITH watched AS (
+    SELECT utm_source, created_at, date_sub('day', visit_date, coalesce(created_at, latest)) AS days
+    FROM ({FIRST_PAID_CLICK_ATTRIBUTION_SQL}), (SELECT max(created_at) AS latest FROM leads)
+    WHERE visitor_id IS NOT NULL AND utm_source IN {PLATFORM_LIST} AND coalesce(created_at, latest) >= visit_date
+), daily AS (
+    SELECT utm_source, days, count(created_at) AS new_leads,
+           (SELECT count(*) FROM watched o WHERE o.utm_source = w.utm_source AND o.days >= w.days) AS at_risk
+    FROM watched w GROUP BY utm_source, days HAVING count(created_at) > 0
+)
+SELECT utm_source, days, at_risk, new_leads,
+       1 - (SELECT product(1 - e.new_leads / e.at_risk) FROM daily e WHERE e.utm_source = d.utm_source AND e.days <= d.days) AS lead_share
+FROM daily d"""
+
 REFERENCE_SQL = {
+    "campaign_profit_verdict": CAMPAIGN_PROFIT_VERDICT_SQL,
+    "lead_arrival_curve": LEAD_ARRIVAL_CURVE_SQL,
     "campaign_anomaly_alerts": CAMPAIGN_ANOMALY_ALERTS_SQL,
     "creative_conversion_test": CREATIVE_CONVERSION_TEST_SQL,
 }
