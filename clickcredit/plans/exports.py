@@ -10,16 +10,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from clickcredit.config import AD_PLATFORMS, PAID_MEDIUMS
+from clickcredit.functions.dates import calendar_day
+from clickcredit.functions.digests import row_digest
 from clickcredit.functions.predicates import is_paid, is_platform
 from clickcredit.functions.tags import repaired_tag
 from clickcredit.operators.attribution import VISIT_TAGS
 from clickcredit.operators.funnel import UTM
+from clickcredit.plans.audits import crawler_visitor_detection_of
+from clickcredit.sources.ingest import unique_feed_rows
 from clickcredit.sources.published import published_run
 from clickcredit.sources.sinks import read_csv_report, write_csv_report, write_table
-from clickcredit.sources.tables import scan_leads, scan_sessions, scan_whole_tables
+from clickcredit.sources.tables import scan_ad_feeds, scan_leads, scan_sessions, scan_whole_tables
 
 AUDIENCE = StructType(
     [
@@ -29,6 +33,16 @@ AUDIENCE = StructType(
     ]
 )
 
+CLAIMS = StructType(
+    [
+        StructField("campaign_date", DateType()),
+        *[StructField(tag, StringType()) for tag in UTM],
+        *[StructField(count, LongType()) for count in ("clicks", "crawler_clicks", "total_cost")],
+        StructField("claim", DoubleType()),
+        StructField("feed", StringType()),
+    ]
+)
+
 
 def with_repaired_tags(table: DataFrame, tags) -> DataFrame:
     """Every row and column of ``table`` with its ``tags`` repaired."""
@@ -81,3 +95,30 @@ def retargeting_audience_export(spark: SparkSession, data_dir: str) -> DataFrame
     with published_run(spark, "retargeting_audience_export", data_dir) as run:
         path = write_csv_report(audience, f"{run}/audiences", partition_by=["platform"])
     return read_csv_report(spark, path, AUDIENCE).select("platform", "visitor_id", "last_paid_visit")
+
+
+def crawler_spend_claim_of(sessions: DataFrame, feeds: dict[str, DataFrame], paid=PAID_MEDIUMS) -> DataFrame:
+    """The part of each feed's daily campaign spend that went on clicks of crawlers, by their share of the clicks.
+
+    Repeated visits and spend rows count once, so nothing is claimed twice.
+    """
+    # Each crawler holds at least a hundredth of all visits, so there are a hundred at most.
+    crawlers = F.broadcast(crawler_visitor_detection_of(sessions).select(F.col("visitor_id").alias("crawler_id")))
+    clicks = sessions.where(is_paid("medium", paid) & F.col("visit_date").isNotNull())
+    clicks = clicks.select("visitor_id", "visit_date", *VISIT_TAGS, row_digest(sessions).alias("_digest")).distinct()
+    clicks = clicks.join(crawlers, F.col("visitor_id") == F.col("crawler_id"), "left").groupBy(
+        calendar_day("visit_date").alias("campaign_date"), *[F.col(c).alias(u) for c, u in zip(VISIT_TAGS, UTM, strict=True)]
+    )
+    clicks = clicks.agg(F.count(F.lit(1)).alias("clicks"), F.count("crawler_id").alias("crawler_clicks")).where("crawler_clicks > 0")
+    spend = unique_feed_rows(feeds).groupBy("feed", calendar_day("campaign_date").alias("campaign_date"), *UTM)
+    claimed = spend.agg(F.sum("daily_spent").alias("total_cost")).join(clicks, ["campaign_date", *UTM])
+    claim = F.col("total_cost").cast("double") * F.col("crawler_clicks") / F.col("clicks")
+    return claimed.select("feed", "campaign_date", *UTM, "clicks", "crawler_clicks", "total_cost", claim.alias("claim"))
+
+
+def crawler_spend_claim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one CSV list of claims per spend feed (a folder each) and return them as read back."""
+    claims = crawler_spend_claim_of(scan_sessions(spark, data_dir), scan_ad_feeds(spark, data_dir))
+    with published_run(spark, "crawler_spend_claim", data_dir) as run:
+        path = write_csv_report(claims, f"{run}/claims", partition_by=["feed"])
+    return read_csv_report(spark, path, CLAIMS).select(*claims.columns)

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for :mod:`clickcredit.plans.exports`."""
 
+from clickcredit.plans.audits_sql import CRAWLER_VISITOR_DETECTION_SQL
 from clickcredit.plans.core_sql import PAID_LIST, PLATFORM_LIST
 
 
@@ -26,7 +27,25 @@ WHERE source IN {PLATFORM_LIST} AND medium IN {PAID_LIST} AND visitor_id IS NOT
   AND NOT EXISTS (SELECT 1 FROM leads l WHERE l.visitor_id = s.visitor_id)
 GROUP BY source, visitor_id"""
 
+CRAWLER_SPEND_CLAIM_SQL = f"""
+WITH crawler AS ({CRAWLER_VISITOR_DETECTION_SQL}), click AS (
+    SELECT CAST(visit_date AS DATE) AS campaign_date, source AS utm_source, medium AS utm_medium, campaign AS utm_campaign,
+           count(*) AS clicks, count(*) FILTER (WHERE visitor_id IN (SELECT visitor_id FROM crawler)) AS crawler_clicks
+    FROM (SELECT DISTINCT * FROM sessions) WHERE medium IN {PAID_LIST} GROUP BY ALL
+), spend AS (
+    SELECT feed, CAST(campaign_date AS DATE) AS campaign_date, utm_source, utm_medium, utm_campaign,
+           CAST(sum(daily_spent) AS BIGINT) AS total_cost
+    FROM (
+        SELECT DISTINCT ON (feed, ad_id, campaign_date) *
+        FROM (SELECT 'ya_ads' AS feed, * FROM ya_ads UNION ALL SELECT 'vk_ads', * FROM vk_ads)
+    ) GROUP BY ALL
+)
+SELECT feed, campaign_date, utm_source, utm_medium, utm_campaign, clicks, crawler_clicks, total_cost,
+       CAST(total_cost AS DOUBLE) * crawler_clicks / clicks AS claim
+FROM spend JOIN click USING (campaign_date, utm_source, utm_medium, utm_campaign) WHERE crawler_clicks > 0"""
+
 REFERENCE_SQL = {
+    "crawler_spend_claim": CRAWLER_SPEND_CLAIM_SQL,
     "campaign_tag_repair": CAMPAIGN_TAG_REPAIR_SQL,
     "retargeting_audience_export": RETARGETING_AUDIENCE_EXPORT_SQL,
 }
