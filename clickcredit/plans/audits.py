@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcredit.config import AD_PLATFORMS, PAID_MEDIUMS, WON_STATUS
 from clickcredit.functions.dates import calendar_day
 from clickcredit.functions.predicates import is_paid, is_paid_flag, is_platform, normalized_paid_variant
-from clickcredit.operators import attribution, funnel
+from clickcredit.operators import attribution, funnel, history
 from clickcredit.operators.asof import latest_event_at_or_before
 from clickcredit.plans import reports
 from clickcredit.sources.tables import load_tables, scan_ad_feeds, scan_leads, scan_sessions
@@ -267,6 +267,22 @@ def attribution_snapshot_diff_of(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def report_restatement_log_of(sessions: DataFrame, leads: DataFrame, platforms=AD_PLATFORMS) -> DataFrame:
+    """Every change of a visit day's figures per platform, on the day that brought it, with the new figures.
+
+    The figures of a day are those of the funnel built from what had arrived by its end. They are
+    running sums of daily changes, so no report is ever rebuilt. Rows without a time are left out.
+    """
+    timed = sessions.where(F.col("visit_date").isNotNull())
+    # No visit lacks a time, so there is no first day to book such visits on.
+    changes = history.funnel_changes(history.credited_spans(timed, leads.where(F.col("created_at").isNotNull()), None))
+    daily = changes.where(is_platform("utm_source", platforms)).groupBy(F.col("day").alias("report_day"), "visit_date", "utm_source")
+    daily = daily.agg(*[F.sum(m).alias(m) for m in history.MEASURES])
+    so_far = Window.partitionBy("visit_date", "utm_source").orderBy("report_day").rowsBetween(Window.unboundedPreceding, 0)
+    changed = daily.where(reduce(lambda a, b: a | b, [F.col(m) != 0 for m in history.MEASURES]))
+    return changed.select("report_day", "visit_date", "utm_source", *[F.sum(m).over(so_far).alias(m) for m in history.MEASURES])
+
+
 # ---------------------------------------------------------------- runners (spark, data_dir)
 
 
@@ -345,3 +361,8 @@ def attribution_snapshot_diff(spark: SparkSession, data_dir: str, cutoff: str =
     limit = F.lit(cutoff).cast("timestamp_ntz")
     old = attribution.last_paid_click(sessions.where(F.col("visit_date") < limit), leads.where(F.col("created_at") < limit))
     return attribution_snapshot_diff_of(old, attribution.last_paid_click(sessions, leads))
+
+
+def report_restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's published funnel figures changed afterwards, to show when a day has settled."""
+    return report_restatement_log_of(scan_sessions(spark, data_dir), scan_leads(spark, data_dir))

@@ -162,7 +162,39 @@ WHERE o.o_in IS NULL OR n.n_in IS NULL
    OR o.amount IS DISTINCT FROM n.amount OR o.closing_reason IS DISTINCT FROM n.closing_reason
    OR o.status_id IS DISTINCT FROM n.status_id"""
 
+# Builds the report of every day anew from the rows that had arrived, then compares each with the one before.
+REPORT_RESTATEMENT_LOG_SQL = f"""
+WITH day AS (
+    SELECT CAST(visit_date AS DATE) AS report_day FROM sessions WHERE visit_date IS NOT NULL
+    UNION SELECT CAST(created_at AS DATE) FROM leads WHERE created_at IS NOT NULL
+), visit AS (
+    SELECT report_day, visitor_id, visit_date, source
+    FROM day JOIN sessions ON CAST(visit_date AS DATE) <= report_day
+    WHERE medium IN {PAID_LIST}
+    QUALIFY row_number() OVER (PARTITION BY report_day, visitor_id ORDER BY visit_date DESC, source, medium, campaign) = 1
+), credited AS (
+    SELECT report_day, v.visitor_id, visit_date, source, lead_id, amount, status_id, closing_reason
+    FROM visit v LEFT JOIN leads l
+      ON l.visitor_id = v.visitor_id AND created_at >= visit_date AND CAST(created_at AS DATE) <= report_day
+    QUALIFY row_number() OVER (PARTITION BY report_day, v.visitor_id ORDER BY created_at, lead_id) = 1
+), report AS (
+    SELECT report_day, CAST(visit_date AS DATE) AS visit_date, source AS utm_source, count(visitor_id) AS visitors_count,
+           count(lead_id) AS leads_count, count(*) FILTER (WHERE status_id = 142 AND closing_reason IS NOT NULL) AS purchases_count,
+           coalesce(sum(amount), 0) AS revenue
+    FROM credited WHERE source IN {PLATFORM_LIST} GROUP BY ALL
+), complete AS (
+    SELECT report_day, visit_date, utm_source, coalesce(visitors_count, 0) AS visitors_count, coalesce(leads_count, 0) AS leads_count,
+           coalesce(purchases_count, 0) AS purchases_count, CAST(coalesce(revenue, 0) AS BIGINT) AS revenue
+    FROM (SELECT DISTINCT visit_date, utm_source FROM report) CROSS JOIN day
+    LEFT JOIN report USING (report_day, visit_date, utm_source)
+)
+SELECT * FROM complete
+QUALIFY (visitors_count, leads_count, purchases_count, revenue) IS DISTINCT FROM lag(
+    (visitors_count, leads_count, purchases_count, revenue), 1, (0, 0, 0, 0)
+) OVER (PARTITION BY visit_date, utm_source ORDER BY report_day)"""
+
 REFERENCE_SQL = {
+    "report_restatement_log": REPORT_RESTATEMENT_LOG_SQL,
     "sessions_quality_report": SESSIONS_QUALITY_REPORT_SQL,
     "leads_quality_report": LEADS_QUALITY_REPORT_SQL,
     "medium_variant_audit": MEDIUM_VARIANT_AUDIT_SQL,

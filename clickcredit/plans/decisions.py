@@ -5,6 +5,8 @@
 * ``creative_conversion_test``: each ad creative against the rest of its campaign.
 * ``campaign_profit_verdict``: campaigns that surely earn or lose money, and those with too few sales to tell.
 * ``lead_arrival_curve``: the chance of a lead within so many days of the first click.
+* ``campaign_audience_overlap``: campaigns that reach the same people.
+* ``budget_reallocation``: next week's budget, split so that it brings the most leads.
 
 Raw rows are only summed, per day or per campaign. Sums of squares are exact
 integers, so a comparison with a threshold never depends on rounding.
@@ -22,7 +24,7 @@ from clickcredit.config import AD_PLATFORMS, PAID_MEDIUMS
 from clickcredit.functions.dates import calendar_day, whole_days_between
 from clickcredit.functions.predicates import is_paid, is_platform
 from clickcredit.operators import attribution
-from clickcredit.operators.funnel import UTM, build_mart
+from clickcredit.operators.funnel import UTM, build_mart, campaign_funnel
 from clickcredit.sources.tables import load_tables, scan_ad_feeds, scan_leads, scan_sessions
 
 SPEND_DAYS = 7  # daily spend is smoothed over so many days
@@ -31,6 +33,8 @@ DEVIATIONS = 3
 CLEAR_Z = 1.96  # two-sided test at five percent
 LEAST_EXPECTED = 5  # leads, and visitors without one, that both sides must be expected to have
 
+ELASTICITIES = tuple(k / 20 for k in range(2, 17))  # leads may grow with the 0.1st to the 0.8th power of spend
+
 
 def _exact(column: str):
     """A sum or product of whole numbers that may pass 64 bits."""
@@ -225,6 +229,89 @@ def lead_arrival_curve_of(first_clicks: DataFrame, leads: DataFrame, platforms=A
     return daily.select("utm_source", "days", "at_risk", "new_leads", (1 - none_yet).alias("lead_share"))
 
 
+def campaign_audience_overlap_of(sessions: DataFrame, paid=PAID_MEDIUMS) -> DataFrame:
+    """Pairs of paid campaigns with common visitors, and their share in the smaller audience.
+
+    Visitors are first counted per set of campaigns, so a pair is formed once for all visitors with the
+    same set. A set is no longer than the list of campaigns.
+    """
+    # Flags before the values put NULLs last.
+    order = F.struct(*[part for c in attribution.VISIT_TAGS for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    clicks = sessions.where(is_paid("medium", paid) & F.col("visitor_id").isNotNull()).select("visitor_id", order.alias("campaign"))
+    reached = clicks.groupBy("visitor_id").agg(F.sort_array(F.collect_set("campaign")).alias("campaigns"))
+    sets = reached.groupBy("campaigns").agg(F.count(F.lit(1)).alias("visitors"))
+    # Each campaign is paired with itself, which gives its audience, and with those after it.
+    first = sets.select("visitors", "campaigns", F.posexplode("campaigns").alias("at", "a"))
+    pairs = first.select("visitors", "a", F.explode(F.expr("slice(campaigns, at + 1, size(campaigns))")).alias("b"))
+    shared = pairs.groupBy("a", "b").agg(F.sum("visitors").alias("shared_visitors"))
+    size = shared.where("a = b")
+    found = (
+        shared.where("a != b")
+        .join(size.select("a", F.col("shared_visitors").alias("a_visitors")), "a")
+        .join(size.select("b", F.col("shared_visitors").alias("b_visitors")), "b")
+    )
+    return found.select(
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("a", "b") for c in attribution.VISIT_TAGS],
+        "a_visitors",
+        "b_visitors",
+        "shared_visitors",
+        (F.col("shared_visitors") / F.least("a_visitors", "b_visitors")).alias("overlap"),
+    )
+
+
+def budget_reallocation_of(funnel: DataFrame, feeds, elasticities=ELASTICITIES) -> DataFrame:
+    """The last week's spend of each campaign, and next week's split of the same total that brings the most leads.
+
+    A campaign's weekly leads are taken to be ``rate * spend ** elasticity``. The elasticity, common to all, is
+    the one that best explains how each campaign's leads are spread over its own weeks. A rate is that of all
+    the campaign's weeks, with one more lead at the average rate, so a campaign without leads so far isn't written
+    off. The best split then gives every campaign the same number of leads per further rouble. Without any
+    leads, spend stays as it is. Leads of weeks without spend are left out.
+    """
+    spend = reduce(DataFrame.unionByName, [f.select("campaign_date", *UTM, "daily_spent") for f in feeds])
+    spend = spend.groupBy(calendar_day("campaign_date").alias("day"), *UTM).agg(F.sum("daily_spent").alias("spent"))
+    last = F.broadcast(spend.agg(F.max("day").alias("last")))  # one row
+    daily = spend.withColumn("leads", F.lit(0).cast("long")).unionByName(
+        funnel.select(F.col("visit_date").alias("day"), *UTM, F.lit(0).cast("long").alias("spent"), F.col("leads_count").alias("leads"))
+    )
+    # Week 0 is the last one. One row per campaign and week from here on.
+    week = F.floor(F.datediff("last", "day") / 7).alias("week")
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in UTM])
+    weekly = daily.crossJoin(last).where(known & (F.col("day") <= F.col("last"))).groupBy(*UTM, week)
+    weekly = weekly.agg(F.sum("spent").alias("spent"), F.sum("leads").alias("leads")).where("spent > 0")
+
+    tried = weekly.withColumn("power", F.explode(F.array(*map(F.lit, elasticities))))
+    effect = F.pow("spent", "power")
+    tried = tried.groupBy(*UTM, "power").agg(
+        F.sum(F.when(F.col("week") == 0, F.col("spent"))).alias("current_spend"),
+        F.sum("leads").alias("leads"),
+        F.sum(effect).alias("effect"),
+        F.sum(F.col("leads") * F.log(effect)).alias("fit"),
+    )
+    totals = tried.groupBy("power").agg(
+        F.sum(F.col("fit") - F.col("leads") * F.log("effect")).alias("fit"), (F.sum("leads") / F.sum("effect")).alias("average")
+    )
+    # One row. Among equally good ones the lowest elasticity moves the least money.
+    best = totals.agg(F.max(F.struct(F.round("fit", 6).alias("fit"), (-F.col("power")).alias("low"), "average")).alias("best"))
+    best = best.select((-F.col("best.low")).alias("power"), F.col("best.average").alias("average"))
+
+    # Rates relative to the average one; all are 0 without any leads.
+    relative = (F.col("leads") + 1) / (F.col("average") * F.col("effect") + 1)
+    campaigns = tried.join(F.broadcast(best), "power").where("current_spend > 0")
+    campaigns = campaigns.withColumn("rate", relative * F.col("average")).withColumn("pull", F.pow(relative, 1 / (1 - F.col("power"))))
+    sums = F.broadcast(campaigns.agg(F.sum("current_spend").alias("budget"), F.sum("pull").alias("pulls")))  # one row
+    share = F.col("budget") * F.col("pull") / F.col("pulls")
+    planned = campaigns.crossJoin(sums).withColumn("planned_spend", F.when(F.col("average") > 0, share).otherwise(F.col("current_spend")))
+    return planned.select(
+        *UTM,
+        "current_spend",
+        "planned_spend",
+        (F.col("rate") * F.pow("current_spend", "power")).alias("current_leads"),
+        (F.col("rate") * F.pow("planned_spend", "power")).alias("planned_leads"),
+        (F.col("rate") * F.col("power") * F.pow("planned_spend", F.col("power") - 1)).alias("marginal_leads"),
+    )
+
+
 def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more leads a day each extra rouble of daily spend brings, per ad platform."""
     return spend_response_model_of(scan_leads(spark, data_dir), scan_ad_feeds(spark, data_dir).values())
@@ -255,3 +342,14 @@ def lead_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that a visitor becomes a lead within so many days of their first paid click, per ad platform."""
     sessions, leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)
     return lead_arrival_curve_of(attribution.first_paid_click(sessions, leads), leads)
+
+
+def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid campaigns that reach the same people, so that one can leave the other's audience out."""
+    return campaign_audience_overlap_of(scan_sessions(spark, data_dir))
+
+
+def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's ad budget per campaign, split so that it brings the most leads."""
+    t = load_tables(spark, data_dir)
+    return budget_reallocation_of(campaign_funnel(attribution.last_paid_click(t.sessions, t.leads)), t.feed_list)

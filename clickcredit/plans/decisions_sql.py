@@ -83,7 +83,27 @@ SELECT utm_source, days, at_risk, new_leads,
        1 - (SELECT product(1 - e.new_leads / e.at_risk) FROM daily e WHERE e.utm_source = d.utm_source AND e.days <= d.days) AS lead_share
 FROM daily d"""
 
+CAMPAIGN_AUDIENCE_OVERLAP_SQL = f"""
+WITH campaign AS (
+    SELECT source, medium, campaign, row_number() OVER (ORDER BY source NULLS LAST, medium, campaign NULLS LAST) AS no
+    FROM (SELECT DISTINCT source, medium, campaign FROM sessions WHERE medium IN {PAID_LIST})
+), reached AS (
+    SELECT DISTINCT c.*, visitor_id, count(DISTINCT visitor_id) OVER (PARTITION BY no) AS visitors
+    FROM sessions s JOIN campaign c
+      ON s.medium = c.medium AND s.source IS NOT DISTINCT FROM c.source AND s.campaign IS NOT DISTINCT FROM c.campaign
+    WHERE visitor_id IS NOT NULL
+)
+SELECT *, shared_visitors / least(a_visitors, b_visitors) AS overlap
+FROM (
+    SELECT a.source AS a_source, a.medium AS a_medium, a.campaign AS a_campaign,
+           b.source AS b_source, b.medium AS b_medium, b.campaign AS b_campaign,
+           a.visitors AS a_visitors, b.visitors AS b_visitors, count(*) AS shared_visitors
+    FROM reached a JOIN reached b ON a.visitor_id = b.visitor_id AND a.no < b.no
+    GROUP BY ALL
+)"""
+
 REFERENCE_SQL = {
+    "campaign_audience_overlap": CAMPAIGN_AUDIENCE_OVERLAP_SQL,
     "campaign_profit_verdict": CAMPAIGN_PROFIT_VERDICT_SQL,
     "lead_arrival_curve": LEAD_ARRIVAL_CURVE_SQL,
     "campaign_anomaly_alerts": CAMPAIGN_ANOMALY_ALERTS_SQL,

@@ -15,15 +15,18 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from clickcredit.config import AD_PLATFORMS, PAID_MEDIUMS
 from clickcredit.functions.dates import calendar_day
 from clickcredit.functions.digests import row_digest
-from clickcredit.functions.predicates import is_paid, is_platform
+from clickcredit.functions.predicates import is_paid, is_platform, is_purchase
 from clickcredit.functions.tags import repaired_tag
-from clickcredit.operators.attribution import VISIT_TAGS
-from clickcredit.operators.funnel import UTM
+from clickcredit.operators.asof import latest_event_at_or_before
+from clickcredit.operators.attribution import VISIT_TAGS, last_paid_click
+from clickcredit.operators.funnel import UTM, campaign_funnel
+from clickcredit.operators.history import MEASURES
+from clickcredit.operators.touches import one_row_per_lead
 from clickcredit.plans.audits import crawler_visitor_detection_of
 from clickcredit.sources.ingest import unique_feed_rows
-from clickcredit.sources.published import published_run
+from clickcredit.sources.published import complete_runs, published_run
 from clickcredit.sources.sinks import read_csv_report, write_csv_report, write_table
-from clickcredit.sources.tables import scan_ad_feeds, scan_leads, scan_sessions, scan_whole_tables
+from clickcredit.sources.tables import scan_ad_feeds, scan_leads, scan_sessions, scan_whole_tables, table_path
 
 AUDIENCE = StructType(
     [
@@ -43,6 +46,19 @@ CLAIMS = StructType(
     ]
 )
 
+CONVERSIONS = StructType(
+    [
+        StructField("lead_id", StringType()),
+        StructField("visitor_id", StringType()),
+        StructField("click_time", TimestampNTZType()),
+        StructField("conversion_time", TimestampNTZType()),
+        StructField("value", LongType()),
+        StructField("platform", StringType()),
+    ]
+)
+
+INACTIVE_SINCE = "2024-06-01 00:00:00"
+
 
 def with_repaired_tags(table: DataFrame, tags) -> DataFrame:
     """Every row and column of ``table`` with its ``tags`` repaired."""
@@ -122,3 +138,79 @@ def crawler_spend_claim(spark: SparkSession, data_dir: str) -> DataFrame:
     with published_run(spark, "crawler_spend_claim", data_dir) as run:
         path = write_csv_report(claims, f"{run}/claims", partition_by=["feed"])
     return read_csv_report(spark, path, CLAIMS).select(*claims.columns)
+
+
+def offline_conversions_of(sessions: DataFrame, leads: DataFrame, platforms=AD_PLATFORMS, paid=PAID_MEDIUMS) -> DataFrame:
+    """Each purchase once per platform that had a paid click of its visitor before it, with the latest such click.
+
+    Clicks and purchases are matched by platform and visitor in one sorted search, so a visitor with
+    many of both is spread over many tasks.
+    """
+    clicks = sessions.where(is_platform("source", platforms) & is_paid("medium", paid))
+    clicks = clicks.select(F.struct(F.col("source").alias("platform"), "visitor_id").alias("who"), "visitor_id", "visit_date")
+    purchases = one_row_per_lead(leads.where(is_purchase())).withColumn("platform", F.explode(F.array(*map(F.lit, platforms))))
+    purchases = purchases.select(
+        F.struct("platform", "visitor_id").alias("who"), "lead_id", F.col("created_at").alias("conversion_time"), F.col("amount").alias("value")
+    )
+    found = latest_event_at_or_before(
+        clicks.where(F.col("visitor_id").isNotNull()), purchases, "who", "visit_date", "conversion_time", "click_time"
+    )
+    return found.where(F.col("click_time").isNotNull()).select(
+        "who.platform", "lead_id", "who.visitor_id", "click_time", "conversion_time", "value"
+    )
+
+
+def offline_conversion_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one CSV upload list per ad platform with the purchases not uploaded to it yet; return all purchases to report.
+
+    The run's folder holds the lists (``uploads``, a folder per platform) and all purchases
+    (``conversions``). Lists of complete runs count as uploaded. Runs over the same
+    tables must follow one another.
+    """
+    uploads = [f"{run}/uploads" for run in complete_runs(spark, "offline_conversion_export", data_dir)]
+    conversions = offline_conversions_of(scan_sessions(spark, data_dir), scan_leads(spark, data_dir))
+    with published_run(spark, "offline_conversion_export", data_dir) as run:
+        found = spark.read.parquet(write_table(conversions, f"{run}/conversions"))
+        new = found
+        if uploads:
+            sent = reduce(DataFrame.unionByName, [read_csv_report(spark, path, CONVERSIONS) for path in uploads])
+            known = (F.col("platform") == F.col("sent_to")) & F.col("lead_id").eqNullSafe(F.col("sent_lead"))
+            new = found.join(sent.select(F.col("platform").alias("sent_to"), F.col("lead_id").alias("sent_lead")), known, "left_anti")
+        write_csv_report(new, f"{run}/uploads", partition_by=["platform"])
+    return found
+
+
+def inactive_visitors_of(sessions: DataFrame, leads: DataFrame, inactive_since: str) -> DataFrame:
+    """Ids of the visitors whose visits and leads all have a time before ``inactive_since``."""
+    seen = sessions.select("visitor_id", F.col("visit_date").alias("seen")).unionByName(
+        leads.select("visitor_id", F.col("created_at").alias("seen"))
+    )
+    before = F.coalesce(F.col("seen") < F.lit(inactive_since).cast("timestamp_ntz"), F.lit(False))
+    inactive = seen.where(F.col("visitor_id").isNotNull()).groupBy("visitor_id").agg(F.bool_and(before).alias("inactive"))
+    return inactive.where("inactive").select("visitor_id")
+
+
+def inactive_visitor_purge(
+    spark: SparkSession, data_dir: str, inactive_since: str = INACTIVE_SINCE, archive: str | None = None
+) -> DataFrame:
+    """Write visits and leads without the visitors inactive since a given time; return their archived daily totals.
+
+    The run's folder holds ``sessions.parquet`` and ``leads.parquet``, which keep every column and all other
+    rows, and ``archive``: the erased visitors' campaign funnel. To purge such a folder again later, give its
+    ``archive`` too; the new totals are added to it. All three tables are published together, so
+    a run that stops half-way neither loses nor doubles totals. The tables under ``data_dir`` are left for
+    their owner to delete.
+    """
+    sessions, leads = scan_sessions(spark, data_dir), scan_leads(spark, data_dir)
+    inactive = inactive_visitors_of(sessions, leads, inactive_since)
+    erased = [table.join(inactive, "visitor_id", "left_semi") for table in (sessions, leads)]
+    totals = campaign_funnel(last_paid_click(*erased))
+    if archive is not None:
+        keys = ("visit_date", *UTM)
+        totals = totals.unionByName(spark.read.parquet(archive)).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    with published_run(spark, "inactive_visitor_purge", data_dir) as run:
+        for name in ("sessions", "leads"):
+            whole = spark.read.parquet(table_path(data_dir, name))
+            write_table(whole.join(inactive, "visitor_id", "left_anti").select(*whole.columns), table_path(run, name))
+        archived = write_table(totals, f"{run}/archive")
+    return spark.read.parquet(archived)

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for :mod:`clickcredit.plans.exports`."""
 
 from clickcredit.plans.audits_sql import CRAWLER_VISITOR_DETECTION_SQL
-from clickcredit.plans.core_sql import PAID_LIST, PLATFORM_LIST
+from clickcredit.plans.core_sql import FUNNEL_CTE, LAST_PAID_CLICK_CTE, PAID_LIST, PLATFORM_LIST, with_ctes
 
 
 def _repaired(tag: str) -> str:
@@ -44,7 +44,34 @@ SELECT feed, campaign_date, utm_source, utm_medium, utm_campaign, clicks, crawle
        CAST(total_cost AS DOUBLE) * crawler_clicks / clicks AS claim
 FROM spend JOIN click USING (campaign_date, utm_source, utm_medium, utm_campaign) WHERE crawler_clicks > 0"""
 
+OFFLINE_CONVERSION_EXPORT_SQL = f"""
+SELECT s.source AS platform, l.lead_id, l.visitor_id, max(s.visit_date) AS click_time, l.created_at AS conversion_time, l.amount AS value
+FROM (SELECT DISTINCT ON (lead_id) * FROM leads) l
+JOIN sessions s ON s.visitor_id = l.visitor_id AND s.visit_date <= l.created_at
+WHERE l.status_id = 142 AND l.closing_reason IS NOT NULL AND s.source IN {PLATFORM_LIST} AND s.medium IN {PAID_LIST}
+GROUP BY ALL"""
+
+# Erasing whole visitors leaves the credit of all others as it is.
+INACTIVE_VISITOR_PURGE_SQL = (
+    with_ctes(
+        LAST_PAID_CLICK_CTE.replace(
+            "WHERE s.medium",
+            """WHERE s.visitor_id IS NOT NULL
+          AND s.visitor_id NOT IN (
+              SELECT visitor_id FROM sessions
+              WHERE visitor_id IS NOT NULL AND (visit_date IS NULL OR visit_date >= TIMESTAMP '2024-06-01')
+              UNION ALL SELECT visitor_id FROM leads
+              WHERE visitor_id IS NOT NULL AND (created_at IS NULL OR created_at >= TIMESTAMP '2024-06-01')
+          ) AND s.medium""",
+        ),
+        FUNNEL_CTE,
+    )
+    + "SELECT * FROM funnel"
+)
+
 REFERENCE_SQL = {
+    "offline_conversion_export": OFFLINE_CONVERSION_EXPORT_SQL,
+    "inactive_visitor_purge": INACTIVE_VISITOR_PURGE_SQL,
     "crawler_spend_claim": CRAWLER_SPEND_CLAIM_SQL,
     "campaign_tag_repair": CAMPAIGN_TAG_REPAIR_SQL,
     "retargeting_audience_export": RETARGETING_AUDIENCE_EXPORT_SQL,

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,19 @@ def published_run(spark: SparkSession, job: str, data_dir: str) -> Iterator[str]
     write_table(spark.range(1).select(F.lit(run).alias("run")), f"{root}/complete/{run}")
 
 
+def complete_runs(spark: SparkSession, job: str, data_dir: str) -> list[str]:
+    """Folders of all complete runs of ``job`` over ``data_dir``, oldest first; none if no run was ever completed."""
+    root = source_dir(spark, job, data_dir)
+    complete = spark.read.schema("run string").option("recursiveFileLookup", "true")
+    try:
+        announced = complete.parquet(f"{root}/complete")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [f"{root}/{row.run}" for row in announced.orderBy("run").collect()]
+
+
 def latest_run(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder of the complete run of ``job`` over ``data_dir`` that started last.
 

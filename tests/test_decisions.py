@@ -113,3 +113,84 @@ def test_one_audience_list_per_platform(spark, scratch):
     for platform in ("vk", "yandex"):
         only = spark.read.csv(f"{run}/audiences/platform={platform}", header=True).collect()
         assert [r.visitor_id for r in only] == ["a"]
+
+
+def test_budget_split_balances_campaigns_and_brings_more_leads(spark):
+    # Made-up weeks: "strong" turns spend into leads better than "weak"; "quiet" has none, "past" spends nothing in the last week.
+    rng = random.Random(5)
+    spend, funnel = [], []
+    for week in range(10):
+        for name, gain in (("strong", 0.9), ("weak", 0.3), ("quiet", 0), ("past", 0.5)):
+            money = rng.randrange(50, 5000)
+            day = START + dt.timedelta(days=7 * week + rng.randrange(7) if week < 9 else 69)
+            if name != "past" or week < 9:
+                spend.append((f"{day} 03:00:00", "vk", "cpc", name, money))
+            funnel.append((day, "vk", "cpc", name, round(gain * money**0.5)))
+    spend.append((f"{START} 03:00:00", "vk", "cpc", None, 10**6))
+    schema = "visit_date date, utm_source string, utm_medium string, utm_campaign string, leads_count long"
+    feeds = [feed_df(spark, spend, 1), feed_df(spark, [], 900)]
+    found = {r.utm_campaign: r for r in decisions.budget_reallocation_of(spark.createDataFrame(funnel, schema), feeds).collect()}
+
+    assert set(found) == {"strong", "weak", "quiet"}
+    assert sum(r.planned_spend for r in found.values()) == pytest.approx(sum(r.current_spend for r in found.values()))
+    assert sum(r.planned_leads for r in found.values()) > sum(r.current_leads for r in found.values())
+    assert found["strong"].planned_spend > found["weak"].planned_spend > found["quiet"].planned_spend > 0
+    assert len({f"{r.marginal_leads:.9g}" for r in found.values()}) == 1
+    # The simulated leads grow with the square root of spend.
+    strong = found["strong"]
+    assert strong.marginal_leads * strong.planned_spend / strong.planned_leads == pytest.approx(0.5, abs=0.051)
+
+    unknown = decisions.budget_reallocation_of(spark.createDataFrame([], schema), feeds).collect()
+    assert all((r.planned_spend, r.planned_leads, r.marginal_leads) == (r.current_spend, 0, 0) for r in unknown) and len(unknown) == 3
+    assert decisions.budget_reallocation_of(spark.createDataFrame(funnel, schema), [feeds[1]]).isEmpty()
+
+
+def test_only_new_purchases_are_uploaded(spark, scratch):
+    visits = [("a", "2024-03-01 09:00:00", "vk", "cpc", None), ("a", "2024-03-02 09:00:00", "yandex", "cpm", None)]
+    first = [("a", "L1", 5, "2024-03-01 09:00:00", "won", 142), ("a", "L1", 5, "2024-03-01 09:00:00", "won", 142)]
+    more = [("a", "L2", None, "2024-03-03 00:00:00", "", 142), ("b", "L3", 1, "2024-03-03 00:00:00", "won", 142)]
+    folder = f"{scratch}/tables"
+
+    def uploaded():
+        run = latest_run(spark, "offline_conversion_export", folder)
+        return {(r.platform, r.lead_id) for r in exports.read_csv_report(spark, f"{run}/uploads", exports.CONVERSIONS).collect()}
+
+    write_tables(fixture_tables(spark, sessions=visits, leads=first), folder)
+    assert [r.lead_id for r in exports.offline_conversion_export(spark, folder).collect()] == ["L1"]
+    assert uploaded() == {("vk", "L1")}
+    write_tables(fixture_tables(spark, sessions=visits, leads=first + more), folder)
+    found = {tuple(r) for r in exports.offline_conversion_export(spark, folder).collect()}
+    day = dt.datetime(2024, 3, 1, 9)
+    assert found == {
+        ("vk", "L1", "a", day, day, 5),
+        ("vk", "L2", "a", day, dt.datetime(2024, 3, 3), None),
+        ("yandex", "L2", "a", day + dt.timedelta(days=1), dt.datetime(2024, 3, 3), None),
+    }
+    assert uploaded() == {("vk", "L2"), ("yandex", "L2")}
+    exports.offline_conversion_export(spark, folder)
+    assert uploaded() == set()
+    write_tables(fixture_tables(spark, sessions=visits, leads=first + more + [("a", "L4", 2, "2024-03-01 10:00:00", "won", 142)]), folder)
+    exports.offline_conversion_export(spark, folder)
+    assert uploaded() == {("vk", "L4")}
+
+
+def test_purge_keeps_totals_and_other_rows(spark, scratch):
+    visits = [
+        ("old", "2024-03-01 09:00:00", "vk", "cpc", None), ("back", "2024-03-01 10:00:00", "vk", "cpc", None),
+        ("back", "2024-06-01 00:00:00", "search", "organic", None), ("untimed", None, "vk", "cpc", None),
+        (None, "2024-03-01 10:00:00", "vk", "cpc", None), (None, "2024-03-01 10:00:00", "vk", "cpc", None),
+        ("buyer", "2024-03-01 11:00:00", "vk", "cpc", None), ("later", "2024-07-02 11:00:00", "vk", "cpc", "x"),
+    ]
+    leads = [("old", "L1", 7, "2024-03-02 00:00:00", "won", 142), ("buyer", "L2", 9, "2024-06-05 00:00:00", "won", 142)]
+    folder = write_tables(fixture_tables(spark, sessions=visits, leads=leads), f"{scratch}/tables")
+    first = {tuple(r) for r in exports.inactive_visitor_purge(spark, folder).collect()}
+    assert first == {(dt.date(2024, 3, 1), "vk", "cpc", None, 1, 1, 1, 7)}
+    run = latest_run(spark, "inactive_visitor_purge", folder)
+    kept = spark.read.parquet(f"{run}/sessions.parquet")
+    assert sorted(str(r.visitor_id) for r in kept.collect()) == ["None", "None", "back", "back", "buyer", "later", "untimed"]
+    assert [r.lead_id for r in spark.read.parquet(f"{run}/leads.parquet").collect()] == ["L2"]
+
+    assert {tuple(r) for r in exports.inactive_visitor_purge(spark, run, archive=f"{run}/archive").collect()} == first
+    # Three months later two more visitors of the same day are inactive.
+    later = exports.inactive_visitor_purge(spark, run, "2024-07-01 00:00:00", f"{run}/archive")
+    assert {tuple(r) for r in later.collect()} == {(dt.date(2024, 3, 1), "vk", "cpc", None, 3, 2, 2, 16)}
