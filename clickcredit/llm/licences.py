@@ -1,15 +1,20 @@
 """Find the licence of every file: stated in it, or inherited from its folder.
 
-Sentences that speak of rights are compared with the wording of known notices by
-TF-IDF cosine. A file without a notice of its own takes the licence of the nearest
+Notices, file headers and whole licence files are compared with the wording of known
+ones by TF-IDF cosine. A file that states no licence takes that of the nearest
 folder above it that has a licence file. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
+import math
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcredit.llm.store import saved
+
 # Usual wordings of licence notices.
 NOTICES = [
     ("MIT", "Released under the MIT License"),
@@ -28,9 +33,50 @@ NOTICES = [
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
     ("Proprietary", "Copyright. All rights reserved"),
 ]
+# The paragraph of each standard file header that names the licence.
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+HEADERS = [
+    ("GPL-2.0", _GNU.format("program", "General Public", "2")),
+    ("GPL-3.0", _GNU.format("program", "General Public", "3")),
+    ("LGPL-2.1", _GNU.format("library", "Lesser General Public", "2.1")),
+    ("LGPL-3.0", _GNU.format("program", "Lesser General Public", "3")),
+    ("AGPL-3.0", _GNU.format("program", "Affero General Public", "3")),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+        "this software to the public domain worldwide. This software is distributed without any warranty.",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+]
 LEAST_COSINE = 0.6
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)\b"
 _SPEAKS = r"(?i)licen[cs]e|copyright|public domain|permission is hereby|redistribution and use|all rights reserved"
+_PARAGRAPHS = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"  # lines of comment marks alone are blank
 _SENTENCES = r"\n|(?<=[.;:])\s+"
 _WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
 
@@ -39,48 +85,82 @@ def _words(column: Column) -> Column:
     return F.regexp_extract_all(F.lower(column), F.lit(_WORD), F.lit(0))
 
 
-def notice_words(spark: SparkSession, notices=NOTICES) -> DataFrame:
-    """TF-IDF values of the notices' words, each notice of length one: a few rows per notice."""
-    rows = spark.createDataFrame([(k, *notice) for k, notice in enumerate(notices)], "notice int, licence string, wording string")
-    words = rows.select("notice", "licence", F.explode(_words(F.col("wording"))).alias("word"))
-    words = words.groupBy("notice", "licence", "word").agg(F.count(F.lit(1)).alias("times"))
-    rare = words.groupBy("word").agg((F.log(F.lit(len(notices) + 1.0) / F.count(F.lit(1)))).alias("rarity"))
-    words = words.join(rare, "word").withColumn("value", F.col("times") * F.col("rarity"))
-    length = words.groupBy("notice").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    return words.join(length, "notice").select("notice", "licence", "word", "rarity", (F.col("value") / F.col("length")).alias("value"))
-
-
-def stated(files: DataFrame, notices=NOTICES) -> DataFrame:
-    """``file_no, licence, similarity``: the notice closest to any sentence of a file, for files that have one."""
-    known = notice_words(files.sparkSession, notices)
-    speaking = files.where(F.col("text").rlike(_SPEAKS)).select("file_no", F.split("text", _SENTENCES).alias("sentences"))
-    sentences = speaking.select("file_no", F.posexplode(F.filter("sentences", lambda s: s.rlike(_SPEAKS))).alias("at", "sentence"))
-    words = sentences.select("file_no", "at", F.explode(_words(F.col("sentence"))).alias("word"))
-    words = words.groupBy("file_no", "at", "word").agg(F.count(F.lit(1)).alias("times"))
-    # A word in no notice is as rare as can be.
-    rarity = known.select("word", "rarity").distinct()
-    words = words.join(F.broadcast(rarity), "word", "left").withColumn(
-        "weight", F.col("times") * F.coalesce("rarity", F.log(F.lit(len(notices) + 1.0)))
+def _speaking(parts: Column, kind: int) -> Column:
+    """The parts that speak of rights, each with its kind."""
+    return F.transform(F.filter(parts, lambda p: p.rlike(_SPEAKS)), lambda p: F.struct(F.lit(kind).alias("kind"), p.alias("part")))
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The whole texts of common licences, as published."""
+    texts = (resources.files(__package__) / "licence_texts").iterdir()
+    return sorted((text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in texts if text.name.endswith(".txt"))
+
+
+def template_words(spark: SparkSession, notices=NOTICES, headers=HEADERS, texts=None) -> DataFrame:
+    """``kind, word, rarity, uses``: TF-IDF values of all words of the templates, each template of length one.
+
+    Words are as rare as few templates of their kind have them. There is a row per kind and word of the templates.
+    """
+    kinds = (notices, headers, full_texts() if texts is None else texts)
+    rows = [(kind, at, *template) for kind, templates in enumerate(kinds) for at, template in enumerate(templates)]
+    rows = spark.createDataFrame(rows, "kind int, template int, licence string, wording string")
+    number = rows.groupBy("kind").agg(F.count(F.lit(1)).alias("templates"))
+    words = rows.select("kind", "template", "licence", F.explode(_words(F.col("wording"))).alias("word"))
+    words = words.groupBy("kind", "template", "licence", "word").agg(F.count(F.lit(1)).alias("times"))
+    rare = words.groupBy("kind", "word").agg(F.count(F.lit(1)).alias("having")).join(number, "kind")
+    words = words.join(rare.select("kind", "word", F.log((F.col("templates") + 1) / F.col("having")).alias("rarity")), ["kind", "word"])
+    words = words.withColumn("value", F.col("times") * F.col("rarity"))
+    length = words.groupBy("kind", "template").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    use = F.struct("template", "licence", (F.col("value") / F.col("length")).alias("value"))
+    return words.join(length, ["kind", "template"]).groupBy("kind", "word", "rarity").agg(F.collect_list(use).alias("uses"))
+
+
+def stated(files: DataFrame, notices=NOTICES, headers=HEADERS, texts=None) -> DataFrame:
+    """``file_no, licence, similarity``: the template closest to any part of a file, for files that have one.
+
+    Sentences are compared with notices, paragraphs with headers, and whole licence files with whole texts.
+    """
+    texts = full_texts() if texts is None else texts
+    known = template_words(files.sparkSession, notices, headers, texts)
+    speaks = F.col("text").rlike(_SPEAKS)
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    parts = [
+        F.split("text", _SENTENCES),
+        F.split("text", _PARAGRAPHS),
+        F.when(name.rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>")),
+    ]
+    parts = F.flatten(F.array(*[_speaking(part, kind) for kind, part in enumerate(parts)]))
+    parts = files.where(speaks).select("file_no", F.posexplode(parts).alias("at", "of"))
+    words = parts.select("file_no", "at", "of.kind", F.explode(_words(F.col("of.part"))).alias("word"))
+    words = words.groupBy("file_no", "at", "kind", "word").agg(F.count(F.lit(1)).alias("times"))
+    # A word in no template is as rare as can be.
+    unknown = F.element_at(F.array(*[F.lit(math.log(len(t) + 1)) for t in (notices, headers, texts)]), F.col("kind") + 1)
+    words = words.join(F.broadcast(known), ["kind", "word"], "left").withColumn("weight", F.col("times") * F.coalesce("rarity", unknown))
+    # Each part is multiplied with the templates and, as template -1, with itself, which gives its length.
+    itself = F.struct(F.lit(-1).alias("template"), F.lit(None).cast("string").alias("licence"), F.col("weight").alias("value"))
+    uses = F.concat(F.array(itself), F.coalesce("uses", F.array().cast(known.schema["uses"].dataType)))
+    products = words.select("file_no", "at", "kind", "weight", F.inline(uses)).groupBy("file_no", "at", "kind", "template", "licence")
+    products = products.agg(F.sum(F.col("weight") * F.col("value")).alias("dot"))
+    closest = products.groupBy("file_no", "at", "kind").agg(
+        F.max(F.when(F.col("template") < 0, F.sqrt("dot"))).alias("length"),
+        F.max(F.when(F.col("template") >= 0, F.struct(F.round("dot", 6).alias("dot"), "licence"))).alias("best"),
     )
-    length = words.groupBy("file_no", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    shared = words.drop("rarity").join(F.broadcast(known), "word")
-    dots = shared.groupBy("file_no", "at", "notice", "licence").agg(F.sum(F.col("weight") * F.col("value")).alias("dot"))
-    found = dots.join(length, ["file_no", "at"]).withColumn("similarity", F.round(F.col("dot") / F.col("length"), 6))
-    found = found.where(F.col("similarity") >= LEAST_COSINE)
-    best = found.groupBy("file_no").agg(F.max(F.struct("similarity", "licence")).alias("best"))
+    found = closest.select("file_no", F.round(F.col("best.dot") / F.col("length"), 6).alias("similarity"), "kind", "best.licence")
+    best = found.where(F.col("similarity") >= LEAST_COSINE).groupBy("file_no").agg(F.max(F.struct("similarity", "kind", "licence")).alias("best"))
     return best.select("file_no", "best.licence", "best.similarity")
 
 
-def licences(files: DataFrame, notices=NOTICES) -> DataFrame:
+def licences(files: DataFrame, notices=NOTICES, headers=HEADERS, texts=None) -> DataFrame:
     """``file_no, path, licence, similarity, stated_in`` for each row of ``files`` (``file_no``, ``path``, ``text``).
 
     ``stated_in`` is the file's own path, or the folder whose licence file covers it
-    (the top one is empty, or ``/`` for absolute paths); all three are NULL if nothing does. Among several notices the most similar
-    counts, then the later name. Rows with the same number share a licence. A NULL
+    (the top one is empty, or ``/`` for absolute paths); all three are NULL if nothing does. Among several templates the most similar
+    counts, then the longer kind, then the later name. ``texts`` are (licence, whole text), by default those
+    that come with the library. Rows with the same number share a licence. A NULL
     path lies in no folder; a NULL text states nothing. Other columns are ignored.
     """
     files = files.select("file_no", "path", "text")
-    own = stated(files, notices)
+    own = saved(stated(files, notices, headers, texts), "licences")
     top = F.when(F.col("path").startswith("/"), "/").when(F.col("path").isNotNull(), "").alias("top")
     places = files.select("file_no", "path", top).withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
     places = places.withColumn("folder", F.when(F.col("folder") == "", F.col("top")).otherwise(F.col("folder")))
