@@ -15,9 +15,11 @@ rows and is recorded after its merge, so one stopped half-way is redone in full.
 A key that vanished stays as a row without counts, so that a visit day that lost
 all its rows is rewritten too; readers drop such rows.
 
-Progress belongs to one version of the input files. When a file is added or
-replaced, later days and late rows for finished ones included, the next run
-starts over on the new version, so its result is that of all rows.
+When an input file is added or replaced, the next run of ``mart_daily_upsert`` works
+out the changes again, compares what they say of the finished days with the mart,
+rewrites the visit days that differ (late rows cause such days) and goes on with
+the days not yet merged. Progress of ``rolling_mart_backfill`` belongs to one version of the
+input files; it starts over on a new one.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from __future__ import annotations
 import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -59,14 +61,13 @@ CHANGES = StructType(
 )
 
 
-def input_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Folder of a job's progress on the present version of the raw tables' files."""
+def input_version(spark: SparkSession, data_dir: str) -> int:
+    """A number that stands for the present files of the raw tables."""
     names = ["sessions", "leads", *FEEDS]
     files = [spark.read.format("binaryFile").load(table_path(data_dir, name)) for name in names]
     # Only names, times and sizes are listed; no file is read.
     listed = reduce(DataFrame.unionByName, [f.select("path", "modificationTime", "length") for f in files])
-    version = listed.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
-    return f"{source_dir(spark, job, data_dir)}/input={version}"
+    return listed.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
 
 
 def _batch(day: datetime.date) -> int:
@@ -180,41 +181,76 @@ def run_daily(spark: SparkSession, tables: Tables, root: str) -> CarriedState:
 
 def rolling_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the campaign mart day by day, carrying attribution state; resumes after a stop."""
-    state = run_daily(spark, load_tables(spark, data_dir), input_dir(spark, "rolling_mart_backfill", data_dir))
+    root = f"{source_dir(spark, 'rolling_mart_backfill', data_dir)}/input={input_version(spark, data_dir)}"
+    state = run_daily(spark, load_tables(spark, data_dir), root)
     last = state.last()
     if last is None:
         return spark.createDataFrame([], CAMPAIGN_MART)
     return mart_from(lambda name, schema: state.read(name, schema)).select(*MART_COLUMNS)
 
 
+def _in_days(column: str, days) -> Column:
+    known = F.col(column).isin([d for d in days if d is not None])
+    return known | F.col(column).isNull() if None in days else known
+
+
+def _merge(rows: DataFrame, mart: str) -> None:
+    """Replace the visit days that ``rows`` have, and no others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("visit_date").parquet(mart)
+
+
+def outdated_days(stored: DataFrame, expected: DataFrame) -> list[datetime.date | None]:
+    """Visit days whose rows differ between two marts: bounded by the time span, not by the data volume."""
+    signed = [rows.select(*MART_COLUMNS, F.lit(sign).alias("sign")) for rows, sign in ((stored, -1), (expected, 1))]
+    different = signed[0].unionByName(signed[1]).groupBy(*MART_COLUMNS).agg(F.sum("sign").alias("sign")).where("sign != 0")
+    return [row.visit_date for row in different.select("visit_date").distinct().collect()]
+
+
 def mart_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's recomputed campaign rows into the persisted mart; returns the mart after the last day."""
-    root = input_dir(spark, "mart_daily_upsert", data_dir)
+    root = source_dir(spark, "mart_daily_upsert", data_dir)
+    mart, version = f"{root}/mart", input_version(spark, data_dir)
     tables = load_tables(spark, data_dir)
     days = batch_days(tables)
-    state = CarriedState(spark, f"{root}/progress")
-    if days and state.last() is None:
-        found = history.funnel_changes(history.credited_spans(tables.sessions, tables.leads, days[0]))
+    state, merged = CarriedState(spark, f"{root}/progress"), CarriedState(spark, f"{root}/merged_version")
+
+    def changes_until(day: datetime.date) -> DataFrame:
+        return spark.read.schema(CHANGES).parquet(f"{root}/changes").where(F.col("day") <= F.lit(day))
+
+    def with_spend(changes: DataFrame) -> DataFrame:
+        return funnel.campaign_mart(history.funnel_from(changes), spark.read.schema(SPEND_STATE).parquet(f"{root}/spend").drop("feed"))
+
+    def read_mart() -> DataFrame:
+        return spark.read.schema(CAMPAIGN_MART).parquet(mart).where("visitors_count is not null").select(*MART_COLUMNS)
+
+    if merged.last_batch() != version:
+        # Until the finished days agree with the new files, the mart belongs to no version.
+        merged.write(0, {})
+        found = history.funnel_changes(history.credited_spans(tables.sessions, tables.leads, days[0] if days else None))
         write_table(found.repartition("visit_date"), f"{root}/changes", partition_by=("visit_date",))
         write_table(funnel.campaign_spend(tables.feed_list), f"{root}/spend")
-    changes = spark.read.schema(CHANGES).parquet(f"{root}/changes") if days else spark.createDataFrame([], CHANGES)
+        if state.last() is None:
+            write_table(spark.createDataFrame([], CAMPAIGN_MART), mart, partition_by=("visit_date",))
+        else:
+            finished = datetime.date(1970, 1, 1) + datetime.timedelta(days=state.last_batch())
+            expected = with_spend(changes_until(finished)).where("visitors_count is not null")
+            outdated = outdated_days(read_mart(), expected)
+            if outdated:
+                # A row without counts per day, so that a day that lost all its rows is rewritten too.
+                blank = spark.createDataFrame([(day,) for day in outdated], "visit_date date")
+                _merge(expected.where(_in_days("visit_date", outdated)).unionByName(blank, allowMissingColumns=True), mart)
+        merged.write(version, {})
+
     # The visit days that each day touches: bounded by the time span, not by the data volume.
     touched: dict[datetime.date, list] = {}
-    for row in changes.select("day", "visit_date").distinct().collect():
-        touched.setdefault(row.day, []).append(row.visit_date)
-
+    if days:
+        for row in changes_until(days[-1]).select("day", "visit_date").distinct().collect():
+            touched.setdefault(row.day, []).append(row.visit_date)
     for day in days:
         if state.last_batch() is not None and _batch(day) <= state.last_batch():
             continue
         if day in touched:
-            known = F.col("visit_date").isin([d for d in touched[day] if d is not None])
-            of_days = known | F.col("visit_date").isNull() if None in touched[day] else known
             # One task per visit day adds up and writes that day's rows: aggregates, one per campaign and day of change.
-            so_far = changes.where(of_days & (F.col("day") <= F.lit(day))).repartition("visit_date")
-            spend = spark.read.schema(SPEND_STATE).parquet(f"{root}/spend").drop("feed")
-            rows = funnel.campaign_mart(history.funnel_from(so_far), spend)
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("visit_date").parquet(f"{root}/mart")
+            _merge(with_spend(changes_until(day).where(_in_days("visit_date", touched[day])).repartition("visit_date")), mart)
         state.write(_batch(day), {})
-    if not touched:
-        return spark.createDataFrame([], CAMPAIGN_MART)
-    return spark.read.schema(CAMPAIGN_MART).parquet(f"{root}/mart").where("visitors_count is not null").select(*MART_COLUMNS)
+    return read_mart()

@@ -9,6 +9,7 @@ from fixture_tables import LEAD_ROWS, SESSION_ROWS, fixture_tables, leads_df, se
 
 from clickcredit.operators import attribution, funnel, history
 from clickcredit.plans import incremental, streams
+from clickcredit.session import source_dir
 from clickcredit.sources.schemas import LEADS, SESSIONS
 from clickcredit.streaming.aggregates import row_digest
 from clickcredit.streaming.attribution import run_attribution_stream
@@ -184,3 +185,39 @@ def test_changes_add_up_to_the_funnel_of_every_day(spark):
         known = sessions.where(f"visit_date is null or to_date(visit_date) <= '{day}'")
         expected = funnel.campaign_funnel(attribution.last_paid_click(known, leads.where(f"to_date(created_at) <= '{day}'")))
         assert multiset(so_far.select(expected.columns)) == multiset(expected)
+
+
+def test_new_files_cause_few_steps_and_rewrite_few_days(spark, scratch):
+    # Made-up visitors. The second file brings a new day, a late row for the first day, and moves w3 from the third day to the new one.
+    first = [
+        ("w1", "2024-04-01 10:00:00", "yandex", "cpc", "alpha"), ("w2", "2024-04-02 10:00:00", "vk", "cpc", "beta"),
+        ("w3", "2024-04-03 10:00:00", "vk", "cpc", "beta"),
+    ]
+    more = [("w3", "2024-04-04 10:00:00", "vk", "cpc", "beta"), ("w4", "2024-04-01 09:00:00", "vk", "cpc", "beta")]
+    data_dir = write_tables(fixture_tables(spark, sessions=first, leads=[], ya=[], vk=[]), f"{scratch}/tables")
+    root = source_dir(spark, "mart_daily_upsert", data_dir)
+
+    def files():
+        stored = spark.read.parquet(f"{root}/mart").select("visit_date", "_metadata.file_path").distinct().collect()
+        return {(r.visit_date.day, r.file_path) for r in stored}
+
+    def steps():
+        return CarriedState(spark, f"{root}/progress").last()[0] + 1
+
+    def check(sessions):
+        t = fixture_tables(spark, sessions=sessions, leads=[], ya=[], vk=[])
+        expected = funnel.build_mart(attribution.last_paid_click(t.sessions, t.leads), t.feed_list)
+        assert multiset(incremental.mart_daily_upsert(spark, data_dir)) == multiset(expected)
+
+    check(first)
+    before = files()
+    assert steps() == 3
+    sessions_df(spark, more).write.mode("append").parquet(f"{data_dir}/sessions.parquet")
+    check(first + more)
+    assert steps() == 4
+    assert {day for day, _ in before & files()} == {2}
+
+    # All rows of the first day are taken back.
+    sessions_df(spark, first[1:]).write.mode("overwrite").parquet(f"{data_dir}/sessions.parquet")
+    check(first[1:])
+    assert steps() == 4
