@@ -4,8 +4,10 @@ Both take the tables one calendar day at a time (by ``visit_date``,
 ``created_at`` and ``campaign_date``; rows without a time go with the first
 day). After the last day the mart equals the batch mart over the whole tables.
 
-``rolling_mart_backfill`` carries the exact state described in
-:mod:`clickcredit.streaming.attribution` plus the spend seen so far.
+``rolling_mart_backfill`` carries each visitor's best paid visit, every lead and the
+spend seen so far. A day's step adds what its own rows come to; days are merged each
+time their number has doubled (:class:`~clickcredit.streaming.state.GrowingState`), so
+the work of all steps grows with the rows and not with the rows times the days.
 
 ``mart_daily_upsert`` first works out, for all days at once, what each day
 changes in the campaign funnel (:mod:`clickcredit.operators.history`). A day's
@@ -33,13 +35,14 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from clickcredit.config import FEEDS
 from clickcredit.functions.dates import calendar_day
-from clickcredit.operators import funnel, history
+from clickcredit.functions.predicates import is_paid
+from clickcredit.operators import attribution, funnel, history
 from clickcredit.session import source_dir
 from clickcredit.sources.schemas import CAMPAIGN_MART, MART_COLUMNS
 from clickcredit.sources.sinks import write_table
 from clickcredit.sources.tables import Tables, load_tables, table_path
-from clickcredit.streaming.attribution import attributed_from, step_tables
-from clickcredit.streaming.state import CarriedState
+from clickcredit.streaming.attribution import LEAD_STATE, VISIT_STATE
+from clickcredit.streaming.state import CarriedState, GrowingState
 
 SPEND_STATE = StructType(
     [
@@ -51,6 +54,8 @@ SPEND_STATE = StructType(
         StructField("total_cost", LongType()),
     ]
 )
+# Tables that a daily step carries on.
+CARRIED = {"visits": VISIT_STATE, "leads": LEAD_STATE, "spend": SPEND_STATE}
 CHANGES = StructType(
     [
         StructField("day", DateType()),
@@ -126,14 +131,25 @@ def _spend_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, per_feed)
 
 
-def _day_step(state: CarriedState, staged: Tables, day: datetime.date) -> dict:
-    feeds = {name: _on_day(df, day) for name, df in staged.feeds.items()}
-    step = step_tables(state, _on_day(staged.sessions, day), _on_day(staged.leads, day), derived=False)
-    spend = state.read("spend", SPEND_STATE).unionByName(_spend_rows(feeds))
-    step["spend"] = spend.groupBy(*[c for c in SPEND_STATE.fieldNames() if c != "total_cost"]).agg(
-        F.sum("total_cost").alias("total_cost")
-    )
-    return step
+def _merged(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """What rows of the carried tables come to: one visit per visitor, one row per lead, one total per spend key."""
+    spend_key = [c for c in SPEND_STATE.fieldNames() if c != "total_cost"]
+    return {
+        "visits": attribution.pick_visit(rows["visits"]),
+        "leads": rows["leads"].dropDuplicates(["lead_id"]),
+        "spend": rows["spend"].groupBy(*spend_key).agg(F.sum("total_cost").alias("total_cost")),
+    }
+
+
+def _day_step(state: GrowingState, staged: Tables, day: datetime.date) -> dict[str, DataFrame]:
+    added = {
+        "visits": attribution.pick_visit(_on_day(staged.sessions, day).where(is_paid("medium"))),
+        "leads": _on_day(staged.leads, day).dropDuplicates(["lead_id"]),
+        "spend": _spend_rows({name: _on_day(df, day) for name, df in staged.feeds.items()}),
+    }
+    if not state.merges:
+        return added
+    return _merged({name: state.read(name, CARRIED[name]).unionByName(df) for name, df in added.items()})
 
 
 def daily_steps(spark: SparkSession, tables: Tables, root: str):
@@ -142,11 +158,13 @@ def daily_steps(spark: SparkSession, tables: Tables, root: str):
     The inputs are staged by day before the first step; a restart after any
     recorded step reuses the staged copy.
     """
-    state = CarriedState(spark, f"{root.rstrip('/')}/state")
+    state = GrowingState(spark, f"{root.rstrip('/')}/state")
     days = batch_days(tables)
+    # Only the columns that the state keeps are staged.
+    tables = Tables(tables.sessions.select(*VISIT_STATE.names), tables.leads.select(*LEAD_STATE.names), tables.feeds)
     if not days:
         return state, []
-    if state.last() is None:
+    if not state.steps():
         staged = stage_by_day(spark, tables, days[0], f"{root.rstrip('/')}/arrivals")
     else:
         staged = Tables(
@@ -165,13 +183,14 @@ def daily_steps(spark: SparkSession, tables: Tables, root: str):
     return state, pending()
 
 
-def mart_from(written) -> DataFrame:
-    """The campaign mart built from a step's stored visit, lead and spend state."""
-    spend = written("spend", SPEND_STATE).drop("feed")
-    return funnel.campaign_mart(funnel.campaign_funnel(attributed_from(written)), spend)
+def mart_from(state: GrowingState) -> DataFrame:
+    """The campaign mart built from the visits, leads and spend carried so far."""
+    carried = _merged({name: state.read(name, schema) for name, schema in CARRIED.items()})
+    credited = attribution.credit_leads(carried["visits"], carried["leads"])
+    return funnel.campaign_mart(funnel.campaign_funnel(credited), carried["spend"].drop("feed"))
 
 
-def run_daily(spark: SparkSession, tables: Tables, root: str) -> CarriedState:
+def run_daily(spark: SparkSession, tables: Tables, root: str) -> GrowingState:
     """Apply every day not yet applied, in order, and return the carried state."""
     state, steps = daily_steps(spark, tables, root)
     for batch, step in steps:
@@ -183,10 +202,9 @@ def rolling_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the campaign mart day by day, carrying attribution state; resumes after a stop."""
     root = f"{source_dir(spark, 'rolling_mart_backfill', data_dir)}/input={input_version(spark, data_dir)}"
     state = run_daily(spark, load_tables(spark, data_dir), root)
-    last = state.last()
-    if last is None:
+    if not state.steps():
         return spark.createDataFrame([], CAMPAIGN_MART)
-    return mart_from(lambda name, schema: state.read(name, schema)).select(*MART_COLUMNS)
+    return mart_from(state).select(*MART_COLUMNS)
 
 
 def _in_days(column: str, days) -> Column:

@@ -75,18 +75,14 @@ def attributed_from(written) -> DataFrame:
     return attribution.credit_leads(written("visits", VISIT_STATE), written("leads", LEAD_STATE))
 
 
-def step_tables(
-    state: CarriedState, new_sessions: DataFrame, new_leads: DataFrame, paid=PAID_MEDIUMS, won=WON_STATUS, derived: bool = True
-) -> dict:
-    """The tables of the next step: the state, then (if ``derived``) attribution and funnel built from it."""
-    tables = {
+def step_tables(state: CarriedState, new_sessions: DataFrame, new_leads: DataFrame, paid=PAID_MEDIUMS, won=WON_STATUS) -> dict:
+    """The tables of the next step: the state, then attribution and funnel built from it."""
+    return {
         "visits": advance_visits(state.read("visits", VISIT_STATE), new_sessions, paid),
         "leads": advance_leads(state.read("leads", LEAD_STATE), new_leads),
+        "attribution": attributed_from,
+        "funnel": lambda written: funnel.campaign_funnel(written("attribution", ATTRIBUTION), won),
     }
-    if derived:
-        tables["attribution"] = attributed_from
-        tables["funnel"] = lambda written: funnel.campaign_funnel(written("attribution", ATTRIBUTION), won)
-    return tables
 
 
 class IncrementalAttribution:

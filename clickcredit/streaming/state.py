@@ -11,6 +11,9 @@ The tables a step computes from its inputs are stored together, as one
 Parquet table partitioned by table name (each table's columns prefixed with
 its name), so a step costs one write job for all of them instead of one per
 table; tables built from those stored ones are written after them, one each.
+
+:class:`CarriedState` stores the whole state at every step. :class:`GrowingState`
+stores what a step adds, for states that are much larger than a step's rows.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clickcredit.sources.sinks import write_table
 
@@ -29,6 +32,17 @@ from clickcredit.sources.sinks import write_table
 _BUNDLE = "_tables"
 _TABLE = "_table"
 _SEP = "__"
+# Partition column of the steps of a growing state.
+_STEP = "_step"
+
+
+def _bundle(frames: dict[str, DataFrame]) -> DataFrame:
+    """All rows of ``frames`` in one table: each keeps its own prefixed columns."""
+    tagged = [
+        df.select(*[F.col(c).alias(f"{name}{_SEP}{c}") for c in df.columns], F.lit(name).alias(_TABLE))
+        for name, df in frames.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
 class CarriedState:
@@ -109,13 +123,8 @@ class CarriedState:
         written = self._reader(slot, frames)
 
         if frames:
-            # One write for every table computed from the inputs: each keeps its own prefixed columns.
-            tagged = [
-                df.select(*[F.col(c).alias(f"{name}{_SEP}{c}") for c in df.columns], F.lit(name).alias(_TABLE))
-                for name, df in frames.items()
-            ]
-            bundle = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-            write_table(bundle, f"{slot}/{_BUNDLE}", partition_by=(_TABLE,))
+            # One write for every table computed from the inputs.
+            write_table(_bundle(frames), f"{slot}/{_BUNDLE}", partition_by=(_TABLE,))
         for name, table in tables.items():
             if callable(table):
                 write_table(table(written), f"{slot}/{name}")
@@ -126,3 +135,46 @@ class CarriedState:
         )
         write_table(marker.coalesce(1), f"{slot}/_progress")
         self._known, self._bundled = (step, batch), frozenset(frames)
+
+
+class GrowingState:
+    """Named tables to which every step adds its own rows, so a step costs what it adds, not what is already there.
+
+    A step that finds :attr:`merges` true stores its rows merged with all earlier ones. These are the
+    steps 1, 2, 4, 8 and so on: however many steps there are, merging writes at most two rows for
+    each row added, and never more steps lie unmerged than merged.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._progress = CarriedState(spark, f"{self.root}/progress")
+
+    def steps(self) -> int:
+        """Number of finished steps."""
+        last = self._progress.last()
+        return 0 if last is None else last[0] + 1
+
+    def last_batch(self) -> int | None:
+        return self._progress.last_batch()
+
+    @property
+    def merges(self) -> bool:
+        """Whether the next step is to store its rows merged with those of :meth:`read`."""
+        return self.steps() & (self.steps() + 1) == 0
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """Rows of table ``name`` after the last finished step: the merged ones and those added since."""
+        if not self.steps():
+            return self.spark.createDataFrame([], schema)
+        stored = [StructField(f"{name}{_SEP}{f.name}", f.dataType) for f in schema.fields]
+        stored += [StructField(_STEP, LongType()), StructField(_TABLE, StringType())]
+        merged = 2 ** (self.steps().bit_length() - 1)
+        rows = self.spark.read.schema(StructType(stored)).parquet(f"{self.root}/{_BUNDLE}")
+        rows = rows.where(F.col(_STEP).between(merged, self.steps()) & (F.col(_TABLE) == name))
+        return rows.select([F.col(f"{name}{_SEP}{f.name}").alias(f.name) for f in schema.fields])
+
+    def write(self, batch: int, tables: dict[str, DataFrame]) -> None:
+        """Store the tables of the next step, then mark it finished; a step stopped half-way is written anew."""
+        write_table(_bundle(tables), f"{self.root}/{_BUNDLE}/{_STEP}={self.steps() + 1}", partition_by=(_TABLE,))
+        self._progress.write(batch, {})

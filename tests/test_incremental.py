@@ -4,6 +4,7 @@ all end in the batch results."""
 from __future__ import annotations
 
 import datetime
+from itertools import islice
 
 from fixture_tables import LEAD_ROWS, SESSION_ROWS, fixture_tables, leads_df, sessions_df, write_tables
 
@@ -221,3 +222,27 @@ def test_new_files_cause_few_steps_and_rewrite_few_days(spark, scratch):
     sessions_df(spark, first[1:]).write.mode("overwrite").parquet(f"{data_dir}/sessions.parquet")
     check(first[1:])
     assert steps() == 4
+
+
+def test_backfill_stores_what_each_day_adds_and_goes_on_after_a_stop(spark, scratch):
+    # Made-up visitors: a new one every day, and the first one comes back on the fifth day.
+    visits = [(f"w{d}", f"2024-04-0{d} 10:00:00", "vk", "cpc", "beta") for d in range(1, 8)]
+    visits.append(("w1", "2024-04-05 12:00:00", "yandex", "cpc", "alpha"))
+    t = fixture_tables(spark, sessions=visits)
+    t = type(t)(t.sessions, t.leads.where("false"), {name: feed.where("false") for name, feed in t.feeds.items()})
+    tables = f"{scratch}/state/_tables"
+
+    def stored():
+        rows = spark.read.parquet(tables).where("_table = 'visits'").groupBy("_step").count()
+        return {row["_step"]: row["count"] for row in rows.collect()}
+
+    state, steps = incremental.daily_steps(spark, t, scratch)
+    for batch, step in islice(steps, 5):
+        state.write(batch, step)
+    assert stored() == {1: 1, 2: 2, 3: 1, 4: 4, 5: 2}
+    # A stop after tables of the sixth day were written but before it was recorded:
+    spark.read.parquet(f"{tables}/_step=5").write.partitionBy("_table").parquet(f"{tables}/_step=6")
+    state = incremental.run_daily(spark, t, scratch)
+    assert stored() == {1: 1, 2: 2, 3: 1, 4: 4, 5: 2, 6: 1, 7: 1}
+    expected = funnel.build_mart(attribution.last_paid_click(t.sessions, t.leads), t.feed_list)
+    assert multiset(incremental.mart_from(state)) == multiset(expected)
