@@ -21,10 +21,20 @@ from clickcredit.sources.tables import scan_ad_feeds, scan_leads, scan_sessions
 FEED_TABLE_COLUMNS = ["feed", *AD_FEED.fieldNames()]
 
 
+def together(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by all their columns, so that equal rows share a partition.
+
+    Grouped by all columns, they need no second shuffle, and no task first gathers the mostly
+    different rows of a whole file split in memory only to find few repeats. Many copies of
+    one row meet in one task, which counts them as they come and keeps one.
+    """
+    return rows.repartition(*rows.columns)
+
+
 def split_sessions(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean distinct visits, quarantined rows lacking visitor_id or visit_date)."""
     complete = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-    return sessions.where(complete).distinct(), sessions.where(~complete)
+    return together(sessions.where(complete)).distinct(), sessions.where(~complete)
 
 
 def unique_leads(leads: DataFrame) -> DataFrame:

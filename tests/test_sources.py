@@ -122,6 +122,12 @@ def test_ingest_sessions_splits_and_dedups(spark, tables):
     assert quarantine.count() == 2
 
 
+def test_ingest_gathers_no_rows_before_equal_ones_are_together(spark, tables, capsys):
+    ingest.split_sessions(tables.sessions)[0].explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("hashpartitioning")[-1]
+
+
 def test_unique_feed_rows_keep_one_copy_per_ad_and_day(spark, tables):
     ya = tables.feeds["ya_ads"]
     doubled = {"ya_ads": ya.unionByName(ya), "vk_ads": tables.feeds["vk_ads"]}
