@@ -19,6 +19,7 @@ from clickcredit.functions.predicates import is_paid, is_paid_flag, is_platform,
 from clickcredit.operators import attribution, funnel, history
 from clickcredit.operators.asof import latest_event_at_or_before
 from clickcredit.plans import reports
+from clickcredit.sources.ingest import together
 from clickcredit.sources.tables import load_tables, scan_ad_feeds, scan_leads, scan_sessions
 
 UTM = ["utm_source", "utm_medium", "utm_campaign"]
@@ -41,10 +42,10 @@ def _tag_key_equal(left: str, right: str):
 def sessions_quality_report_of(sessions: DataFrame, paid=PAID_MEDIUMS) -> DataFrame:
     """Counts of all rows, exact repeats, NULL ids and times, near-miss paid mediums and paid rows.
 
-    One pass: rows are first grouped by all their columns (exact repeats
-    collapse map-side), and every count is a sum over those groups.
+    One pass: equal rows are brought together and grouped by all their columns,
+    and every count is a sum over those groups.
     """
-    grouped = sessions.groupBy(*sessions.columns).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = together(sessions).groupBy(*sessions.columns).agg(F.count(F.lit(1)).alias("_n"))
 
     def rows_where(cond):
         return F.sum(F.when(cond, F.col("_n")).otherwise(0))

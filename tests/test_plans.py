@@ -8,7 +8,7 @@ import pytest
 
 from clickcredit.operators import attribution, funnel, lags
 from clickcredit.operators.ordering import number_rows, number_within_groups
-from clickcredit.plans import reports
+from clickcredit.plans import audits, reports
 from clickcredit.sources.tables import load_tables
 
 
@@ -154,3 +154,9 @@ def test_trailing_cost_per_visitor_matches_its_definition(spark):
 def test_lead_credit_scans_visits_once(tables):
     plan = attribution.last_paid_click(tables.sessions, tables.leads)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [row_number") == 1 and "Union" not in plan
+
+
+def test_visit_checks_gather_no_rows_before_equal_ones_are_together(spark, tables, capsys):
+    audits.sessions_quality_report_of(tables.sessions).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("hashpartitioning")[-1]
