@@ -200,7 +200,11 @@ def campaign_profit_verdict_of(attributed: DataFrame, mart: DataFrame) -> DataFr
     visitors, drawn from all campaigns, that 95 of 100 such sums keep.
     """
     worth = attributed.where(F.col("visitor_id").isNotNull()).withColumn("worth", F.coalesce("amount", F.lit(0)))
-    spread = F.broadcast(worth.agg(F.stddev_samp("worth").alias("spread")))  # one row
+    # Sums of whole numbers are exact in any order, so reruns agree on campaigns at the edge of the margin.
+    amount = F.col("worth").cast("decimal(19,0)")
+    totals = worth.agg(F.count(F.lit(1)).cast("decimal(19,0)").alias("n"), F.sum(amount).alias("total"), F.sum(amount * amount).alias("squares"))
+    variance = F.expr("double(n * squares - total * total) / double(n * (n - 1))")
+    spread = F.broadcast(totals.select(F.when(F.col("n") > 1, F.sqrt(variance)).alias("spread")))  # one row
     costs = mart.groupBy(*UTM).agg(F.sum("total_cost").alias("total_cost")).where("total_cost > 0")
     sums = worth.groupBy(*UTM).agg(F.count(F.lit(1)).alias("visitors"), F.sum("worth").alias("revenue"))
     # Tags with a NULL have no cost, so they need no match.
